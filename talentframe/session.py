@@ -39,3 +39,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition `df` by `cols` over twice the cluster's cores, ahead of
+    a CPU-heavy expansion (explodes over arrays) whose input is small in bytes
+    and would otherwise run in the one or two tasks its files fill."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * 2, *cols)
