@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentframe.operators.covers import smallest_covers
-from talentframe.operators.subsets import subset_holders
+from talentframe.operators.subsets import subset_counts, subset_holders
 from talentframe.plans import employers, history, matching, shortage
 from talentframe.plans.shortage import Market, gap_counts
 
@@ -40,6 +40,15 @@ def test_subset_holders_match_brute_force(spark, seed):
     held = {o: {k for p, k in rows if p == o and k is not None} for o in owners}
     want = {(o, t) for o in owners for t in needed if set(t) <= held[o]}
     assert {(r["per_id"], tuple(r["T"])) for r in got.collect()} == want
+    counts = subset_counts(
+        spark.createDataFrame([(o,) for o in owners], "per_id string"),
+        spark.createDataFrame(rows, "per_id string, ks_code string"),
+        spark.createDataFrame([(list(t),) for t in needed], "T array<string>"), "per_id", "ks_code")
+    want_counts = {}
+    for o, t in want:
+        if t:
+            want_counts[t] = want_counts.get(t, 0) + 1
+    assert {tuple(r["T"]): r["holders"] for r in counts.collect()} == want_counts
 
 
 @pytest.mark.parametrize("seed", [4, 5])
