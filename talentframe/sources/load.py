@@ -195,3 +195,54 @@ def distinct_skill_holdings_job(spark: SparkSession, path: str, store: str | Non
 
 WORKS_MERGE_SQL = f"""WITH {SPELLS_CTE}
 SELECT per_id, pos_code, start_date, end_date, recorded_at FROM spells"""
+
+
+def _validation_ctes(name: str) -> str:
+    """SQL CTEs `<name>_kept` and `<name>_rejected` (a one-row count) stating
+    the validation of one table."""
+    key = KEYS.get(name)
+    required = NOT_NULL[name]
+    cols = ", ".join(f.name for f in SCHEMAS[name].fields)
+    any_null = " OR ".join(f"{c} IS NULL" for c in required) or "FALSE"
+    all_set = " AND ".join(f"{c} IS NOT NULL" for c in required) or "TRUE"
+    base = f"(SELECT {cols} FROM {name})"
+    null_records = "0"
+    if name == "works":
+        base = ("(SELECT per_id, pos_code, start_date, end_date, recorded_at FROM (SELECT *, row_number() OVER ("
+                "PARTITION BY per_id, pos_code ORDER BY recorded_at DESC NULLS LAST, end_date DESC NULLS LAST, "
+                "start_date DESC NULLS LAST) AS rn FROM works WHERE per_id IS NOT NULL AND pos_code IS NOT NULL) "
+                "WHERE rn = 1)")
+        null_records = "(SELECT count(*) FROM works WHERE per_id IS NULL OR pos_code IS NULL)"
+    refs = [(c, parent, pc) for child, c, parent, pc in FOREIGN_KEYS if child == name]
+    orphan = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {parent} WHERE {pc} IS NOT NULL))"
+                         for c, parent, pc in refs) or "FALSE"
+    if key is not None:
+        k = ", ".join(key)
+        clash = f"{name}_clash AS (SELECT {k} FROM (SELECT DISTINCT * FROM {name}_ok) GROUP BY {k} HAVING count(*) > 1),"
+        match = " AND ".join(f"c.{c} = o.{c}" for c in key)
+        in_clash = f"EXISTS (SELECT 1 FROM {name}_clash c WHERE {match})"
+    else:
+        clash, in_clash = "", "FALSE"
+    distinct = "" if name == "has_skill" else "DISTINCT "
+    return f"""{name}_base AS {base},
+{name}_ok AS (SELECT * FROM {name}_base WHERE {all_set}),
+{clash}
+{name}_unclashed AS (SELECT * FROM {name}_ok o WHERE NOT {in_clash}),
+{name}_kept AS (SELECT {distinct}* FROM {name}_unclashed WHERE NOT ({orphan})),
+{name}_rejected AS (SELECT {null_records}
+  + (SELECT count(*) FROM {name}_base WHERE {any_null})
+  + (SELECT count(*) FROM {name}_ok o WHERE {in_clash})
+  + (SELECT count(*) FROM {name}_unclashed WHERE {orphan}) AS n)"""
+
+
+def _load_sql(summary: str) -> str:
+    ctes = ",\n".join(_validation_ctes(n) for n in TABLE_NAMES)
+    rows = "\nUNION ALL\n".join(summary.format(n=n) for n in TABLE_NAMES)
+    return f"WITH {ctes}\n{rows}"
+
+
+LOAD_WORKFORCE_TABLES_SQL = _load_sql(
+    "SELECT '{n}' AS \"table\", (SELECT count(*) FROM {n}) AS rows_read, "
+    "(SELECT count(*) FROM {n}_kept) AS rows_kept, (SELECT n FROM {n}_rejected) AS rows_quarantined")
+
+REFRESH_TABLES_SQL = _load_sql("SELECT '{n}' AS \"table\", (SELECT count(*) FROM {n}_kept) AS rows")

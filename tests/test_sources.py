@@ -22,6 +22,8 @@ AUDITS = [
     (validate.conform_group_codes_job, validate.CONFORM_GROUP_CODES_SQL),
     (load.distinct_skill_holdings_job, validate.DISTINCT_SKILL_HOLDINGS_SQL),
     (load.works_merge_job, load.WORKS_MERGE_SQL),
+    (load.load_workforce_tables_job, load.LOAD_WORKFORCE_TABLES_SQL),
+    (load.refresh_tables_job, load.REFRESH_TABLES_SQL),
     (works_stream.works_stream_merge_job, load.WORKS_MERGE_SQL),
     (works_stream.company_headcount_stream_job, works_stream.COMPANY_HEADCOUNT_SQL),
 ]
