@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from talentframe.operators.spells import SPELL_COLUMNS, latest_versions
 from talentframe.plans.lookups import SPELLS_CTE
 from talentframe.session import fresh_dir, materialize
 from talentframe.sources.schemas import FOREIGN_KEYS, KEYS, NOT_NULL, SCHEMAS, TABLE_NAMES
-from talentframe.sources.store import commit_version, read_latest
+from talentframe.sources.store import commit_version, read_buckets, read_latest
 from talentframe.sources.tables import Tables
 from talentframe.sources.validate import distinct_skill_holdings
 
@@ -158,17 +159,54 @@ def append_validated_rows(batch: DataFrame, stored_path: str, company: DataFrame
     return spark.read.parquet(rejects_path)
 
 
-def merge_spells(records: DataFrame, table_root: str, number: int | None = None) -> DataFrame:
+SPELL_BUCKETS = 64
+
+
+def spell_bucket(buckets: int = SPELL_BUCKETS) -> F.Column:
+    """Bucket of a spell in the stored spell table: a hash of the person, so
+    all spells of one person share a bucket (and a spell key never moves)."""
+    return F.pmod(F.xxhash64("per_id"), F.lit(buckets)).cast("int")
+
+
+def read_spells(spark: SparkSession, table_root: str, buckets: set[int] | None = None) -> DataFrame | None:
+    """The current spell table stored at `table_root` (some buckets only, if given)."""
+    return read_buckets(spark, table_root, SCHEMAS["works"], buckets)
+
+
+def upsert_spells(records: DataFrame, table_root: str, number: int | None = None,
+                  buckets: int = SPELL_BUCKETS) -> set[int]:
     """Upsert works records into the spell table at `table_root`, keeping each
-    (per_id, pos_code)'s latest recorded version, as a new table version.
-    Merging in any order, or merging a batch twice, gives the same table."""
+    (per_id, pos_code)'s latest recorded version, and return the buckets
+    rewritten.
+
+    The table is hashed by person into `buckets` buckets, and an upsert
+    rewrites only the buckets its records fall in, as a new version; so a
+    small batch costs its own size, not the table's. The set of touched
+    buckets, at most `buckets` numbers, is the only thing brought to the
+    driver.
+    """
+    spark = records.sparkSession
+    incoming = (records.where(F.col("per_id").isNotNull() & F.col("pos_code").isNotNull())
+                .select(*SPELL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
+    touched = {r[0] for r in incoming.select(spell_bucket(buckets).alias("b")).distinct().collect()}
+    stored = read_spells(spark, table_root, touched)
+    union = incoming if stored is None else incoming.unionByName(stored.select(*SPELL_COLUMNS))
+    if touched:
+        commit_version(latest_versions(union).withColumn("bucket", spell_bucket(buckets)),
+                       table_root, number, partition_by="bucket")
+    incoming.unpersist()
+    return touched
+
+
+def merge_spells(records: DataFrame, table_root: str, number: int | None = None,
+                 buckets: int = SPELL_BUCKETS) -> DataFrame:
+    """Upsert works records into the spell table (see `upsert_spells`) and
+    return the whole table. Merging in any order, or merging a batch twice,
+    gives the same table."""
     spark = records.sparkSession
-    incoming = records.select(*SPELL_COLUMNS)
-    stored = read_latest(spark, table_root, SCHEMAS["works"])
-    if stored is not None:
-        incoming = incoming.unionByName(stored.select(*SPELL_COLUMNS))
-    path = commit_version(latest_versions(incoming), table_root, number)
-    return spark.read.schema(SCHEMAS["works"]).parquet(path)
+    upsert_spells(records, table_root, number, buckets)
+    table = read_spells(spark, table_root)
+    return table if table is not None else spark.createDataFrame([], SCHEMAS["works"])
 
 
 # ------------------------------------------------------------------ jobs

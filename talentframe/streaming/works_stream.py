@@ -6,21 +6,24 @@ recorded version per person and position) with `foreachBatch`; the table
 version written for batch n is number n + 1, so a batch replayed after a
 restart finds its version already committed and is skipped. Progress is
 kept in the stream's checkpoint, state in the versioned spell table, so a
-stopped job resumes without loss and without applying a record twice.
+stopped job resumes without loss and without applying a record twice. The
+spell table is bucketed by spell key and a micro-batch rewrites only the
+buckets its records touch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talentframe.operators.grouping import count_distinct_by
 from talentframe.operators.spells import current
 from talentframe.plans.lookups import SPELLS_CTE
 from talentframe.session import fresh_dir
-from talentframe.sources.load import merge_spells
+from talentframe.sources.load import read_spells, spell_bucket, upsert_spells
 from talentframe.sources.schemas import SCHEMAS
-from talentframe.sources.store import commit_version, has_version, read_latest
+from talentframe.sources.store import commit_version, has_version, read_buckets
 from talentframe.sources.tables import Tables
 
 
@@ -54,16 +57,12 @@ def merge_stream(spark: SparkSession, folder: str, table_root: str, checkpoint:
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not has_version(spark, table_root, batch_id + 1):
-            merge_spells(batch, table_root, number=batch_id + 1)
+            upsert_spells(batch, table_root, number=batch_id + 1)
 
     return _run(works_records(spark, folder, pattern), upsert, checkpoint, available_now, interval)
 
 
-def current_workers_by_company(spells_df: DataFrame, position: DataFrame) -> DataFrame:
-    """(comp_id, current_workers) over companies with a current spell."""
-    here = (current(spells_df).select("per_id", "pos_code")
-            .join(position.where(F.col("comp_id").isNotNull()).select("pos_code", "comp_id"), "pos_code"))
-    return count_distinct_by(here, ["comp_id"], "per_id", "current_workers")
+COUNT_SCHEMA = T.StructType([T.StructField("comp_id", T.StringType()), T.StructField("workers", T.LongType())])
 
 
 def headcount_stream(spark: SparkSession, folder: str, position: DataFrame, table_root: str,
@@ -71,28 +70,55 @@ def headcount_stream(spark: SparkSession, folder: str, position: DataFrame, tabl
                      available_now: bool = True, interval: str = "1 minute"):
     """Keep a per-company count of current workers from the works stream.
 
-    Each micro-batch first upserts the spell table, then recounts from it, so
-    a spell that closes or reopens moves the count, and a replayed batch can
-    never count a record twice.
+    The spell table is bucketed by person, so a person's current jobs all
+    live in one bucket and distinct counts per (bucket, company) add up to
+    the company's count. Each micro-batch upserts the spells of the buckets
+    it touches and recounts those buckets only; a spell that closes or
+    reopens moves the count, and a replayed batch finds its versions
+    committed and changes nothing.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        if not has_version(spark, table_root, number):
-            merge_spells(batch, table_root, number=number)
-        if not has_version(spark, counts_root, number):
-            spells_now = read_latest(spark, table_root, SCHEMAS["works"])
-            commit_version(current_workers_by_company(spells_now, position), counts_root, number)
+        if has_version(spark, counts_root, number):
+            return
+        if has_version(spark, table_root, number):
+            touched = {r[0] for r in batch.where(F.col("per_id").isNotNull() & F.col("pos_code").isNotNull())
+                       .select(spell_bucket().alias("b")).distinct().collect()}
+        else:
+            touched = upsert_spells(batch, table_root, number=number)
+        if not touched:
+            return
+        spells_now = read_spells(spark, table_root, touched).withColumn("bucket", spell_bucket())
+        here = (current(spells_now).select("bucket", "per_id", "pos_code")
+                .join(position.where(F.col("comp_id").isNotNull()).select("pos_code", "comp_id"), "pos_code"))
+        counts = count_distinct_by(here, ["bucket", "comp_id"], "per_id", "workers")
+        # One empty row per touched bucket, so a bucket whose last worker left
+        # still gets a (zero) version instead of keeping its old counts.
+        markers = spark.createDataFrame([(b,) for b in sorted(touched)], "bucket int").select(
+            "bucket", F.lit(None).cast("string").alias("comp_id"), F.lit(0).cast("bigint").alias("workers"))
+        commit_version(counts.select("bucket", "comp_id", "workers").unionByName(markers),
+                       counts_root, number, partition_by="bucket")
 
     return _run(works_records(spark, folder, pattern), upsert, checkpoint, available_now, interval)
 
 
+def read_headcount(spark: SparkSession, counts_root: str) -> DataFrame:
+    """(comp_id, current_workers): the sum of the per-bucket counts."""
+    rows = read_buckets(spark, counts_root, COUNT_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], "comp_id string, current_workers bigint")
+    return (rows.where(F.col("comp_id").isNotNull()).groupBy("comp_id")
+            .agg(F.sum("workers").cast("bigint").alias("current_workers"))
+            .where(F.col("current_workers") > 0))
+
+
 # ------------------------------------------------------------------ jobs
 
 def works_stream_merge_job(spark: SparkSession, path: str) -> DataFrame:
     """Stream the works file under `path` into a new spell table and return it."""
     table = fresh_dir(spark, "spells-stream")
     merge_stream(spark, path, table, fresh_dir(spark, "spells-stream-progress"))
-    return read_latest(spark, table, SCHEMAS["works"])
+    return read_spells(spark, table)
 
 
 def company_headcount_stream_job(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +127,7 @@ def company_headcount_stream_job(spark: SparkSession, path: str) -> DataFrame:
     counts = fresh_dir(spark, "headcount-stream")
     headcount_stream(spark, path, t.job_position, fresh_dir(spark, "headcount-spells"), counts,
                      fresh_dir(spark, "headcount-progress"))
-    return read_latest(spark, counts)
+    return read_headcount(spark, counts)
 
 
 COMPANY_HEADCOUNT_SQL = f"""WITH {SPELLS_CTE}

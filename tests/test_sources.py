@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from talentframe.sources import load, validate
 from talentframe.sources.schemas import SCHEMAS, TABLE_NAMES
-from talentframe.sources.store import committed_versions, read_latest
+from talentframe.sources.store import committed_versions
 from talentframe.sources.tables import Tables
 from talentframe.streaming import works_stream
 from tests.compare import assert_same_rows, duck_connection, normalized, spark_rows
@@ -91,7 +91,7 @@ def test_stream_with_late_files_and_restart(spark, data_root, scratch):
     for i in (1, 2, 3):
         spark.read.parquet(f"{scratch}/land/works-{i}.parquet").write.parquet(f"{landing}/batch{i}")
     works_stream.merge_stream(spark, f"{landing}/batch1", table, progress, pattern="*.parquet")
-    got = read_latest(spark, table, SCHEMAS["works"])
+    got = load.read_spells(spark, table)
     expected = load.merge_spells(spark.read.parquet(f"{scratch}/land/works-1.parquet"), f"{scratch}/check")
     assert normalized(spark_rows(got)) == normalized(spark_rows(expected))
     versions = len(committed_versions(spark, table))
@@ -109,7 +109,7 @@ def test_stream_over_several_files_equals_batch_merge(spark, data_root, scratch)
         spark.read.parquet(f"{scratch}/tmp{i}").coalesce(1).write.mode("append").parquet(landing)
     table = f"{scratch}/spells"
     works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
-    got = read_latest(spark, table, SCHEMAS["works"])
+    got = load.read_spells(spark, table)
     want = load.merge_spells(works, f"{scratch}/batch")
     assert normalized(spark_rows(got)) == normalized(spark_rows(want))
 
@@ -156,3 +156,40 @@ def test_append_rejects_and_appends(spark, scratch):
     assert sorted(r[0] for r in spark.read.parquet(stored).select("pos_code").collect()) == ["X1", "X3"]
     load.append_validated_rows(batch, stored, company, cats, f"{scratch}/r2")
     assert spark.read.parquet(stored).count() == 2
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    d, ts = dt.date, dt.datetime
+    # Made-up spells for many people, then one late closing record.
+    first = [(f"P{i}", "X1", d(2020, 1, 1), None, ts(2020, 1, 2)) for i in range(200)]
+    root = f"{scratch}/spells"
+    load.merge_spells(_made_up_works(spark, first), root)
+    closing = [("P7", "X1", d(2020, 1, 1), d(2021, 1, 1), ts(2021, 1, 2))]
+    table = load.merge_spells(_made_up_works(spark, closing), root)
+    newest = committed_versions(spark, root)[-1][1]
+    assert len([p for p in spark.read.parquet(newest).select("bucket").distinct().collect()]) == 1
+    assert table.count() == 200
+    assert table.where("per_id = 'P7'").first()["end_date"] == d(2021, 1, 1)
+
+
+def test_headcount_follows_closing_and_reopening(spark, data_root, scratch):
+    d, ts = dt.date, dt.datetime
+    pos = spark.createDataFrame([("X1", "t", None, 10, "wage", None, "C1"),
+                                 ("X2", "t", None, 10, "wage", None, "C2")], SCHEMAS["job_position"])
+    # Made-up records in three files: two people start at C1, one closes
+    # (recorded late, in the last file), one moves to C2 and the late
+    # re-recording of an older version must not reopen anything.
+    files = [
+        [("P1", "X1", d(2020, 1, 1), None, ts(2020, 1, 1)), ("P2", "X1", d(2020, 1, 1), None, ts(2020, 1, 1))],
+        [("P2", "X1", d(2020, 1, 1), d(2021, 1, 1), ts(2021, 1, 1)), ("P2", "X2", d(2021, 2, 1), None, ts(2021, 2, 1))],
+        [("P1", "X1", d(2020, 1, 1), d(2022, 1, 1), ts(2022, 1, 1)), ("P2", "X1", d(2020, 1, 1), None, ts(2020, 1, 1))],
+    ]
+    landing = f"{scratch}/landing"
+    for i, rows in enumerate(files):
+        _made_up_works(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+    counts, progress = f"{scratch}/counts", f"{scratch}/progress"
+    works_stream.headcount_stream(spark, landing, pos, f"{scratch}/spells", counts, progress, pattern="*.parquet")
+    got = sorted(spark_rows(works_stream.read_headcount(spark, counts)))
+    assert got == [("C2", 1)]
+    works_stream.headcount_stream(spark, landing, pos, f"{scratch}/spells", counts, progress, pattern="*.parquet")
+    assert sorted(spark_rows(works_stream.read_headcount(spark, counts))) == [("C2", 1)]
