@@ -1,12 +1,12 @@
 """Default keys for the single-entity lookups, and SQL fragments shared by the
-reference statements of the queries.
+SQL statements that state the same results as the queries.
 
 A lookup such as "the workers of company X" needs a key. When a job is run
 without one, it looks up a representative entity chosen from the data by a
 fixed rule (the busiest company, the person holding the most skills, ...), so
 that a run over any table set gives a non-trivial, reproducible answer. Each
 rule exists twice: as a one-value Spark aggregate and as SQL text, so the
-reference statements choose the same key.
+SQL statements choose the same key.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def common_group_id(t: Tables) -> int | None:
     return _top_key(t.company.select(group_id().alias("gid")), "gid")
 
 
-# ---- SQL fragments (DuckDB dialect) used by the reference statements ----
+# ---- SQL fragments (DuckDB dialect) shared by the SQL statements ----
 
 SPELLS_CTE = """spells AS (
   SELECT per_id, pos_code, start_date, end_date, recorded_at FROM (

@@ -1,7 +1,7 @@
 """Where jobs keep the intermediate and output tables they write.
 
 Intermediate results that must survive an executor loss, or whose lineage
-would otherwise grow with every round of an iterative job, are written as
+would otherwise grow with every iteration of a job, are written as
 Parquet under the folder the cluster names in `spark.checkpoint.dir` and read
 back. Each write goes to a new folder, so nothing existing is overwritten.
 """

@@ -124,7 +124,7 @@ def conform_group_codes_job(spark: SparkSession, path: str) -> DataFrame:
     return conform_group_codes(Tables.read(spark, path))
 
 
-# ----------------------------------------------- reference statements
+# ------------------------------------------------ SQL statements
 
 def _duplicate_keys_sql() -> str:
     parts = []
