@@ -41,39 +41,58 @@ def _quarantine(df: DataFrame, table: str, reason: str) -> DataFrame:
                      F.to_json(F.struct(*df.columns)).alias("row"))
 
 
-def validate_table(t: Tables, name: str) -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantined) for one raw table; quarantined has columns
-    (table, reason, row) with the offending row as JSON."""
+def check_table(t: Tables, name: str) -> DataFrame:
+    """One raw table with a `reason` column: NULL for a row to keep, else
+    'null_key', 'null_key_or_name' (people), 'duplicate_key' or 'orphan',
+    the first that applies. Works records arrive reduced to their latest
+    version per spell, plus the records with a NULL key part."""
     raw = t.get(name)
-    rejects = []
+    columns = [f.name for f in SCHEMAS[name].fields]
+    nulls = None
     if name == "works":
-        rejects.append(_quarantine(raw.where(F.col("per_id").isNull() | F.col("pos_code").isNull()),
-                                   name, "null_key"))
+        nulls = (raw.where(F.col("per_id").isNull() | F.col("pos_code").isNull())
+                 .select(*columns, F.lit("null_key").alias("reason")))
         raw = latest_versions(raw)
     required = NOT_NULL[name]
+    missing = _any([F.col(c).isNull() for c in required])
+    checked = raw.select(*columns)
     key = KEYS.get(name)
-    rejects.append(_quarantine(raw.where(_any([F.col(c).isNull() for c in required])), name,
-                               "null_key" if name != "person" else "null_key_or_name"))
-    ok = raw.where(_all([F.col(c).isNotNull() for c in required]))
+    clash = F.lit(False)
     if key is not None:
-        clashing = (ok.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select(*key))
-        rejects.append(_quarantine(ok.join(clashing, list(key), "left_semi"), name, "duplicate_key"))
-        ok = ok.join(clashing, list(key), "left_anti")
-    refs = [(c, parent, pc) for child, c, parent, pc in FOREIGN_KEYS if child == name]
+        clashing = (checked.where(~missing).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                    .where(F.col("_n") > 1).select(*key, F.lit(True).alias("_clash")))
+        checked = checked.join(clashing, list(key), "left")
+        clash = F.col("_clash").isNotNull()
     flags = []
+    refs = [(c, parent, pc) for child, c, parent, pc in FOREIGN_KEYS if child == name]
     for i, (c, parent, pc) in enumerate(refs):
         parents = (t.get(parent).select(F.col(pc).alias(c)).where(F.col(c).isNotNull()).distinct()
                    .withColumn(f"_fk{i}", F.lit(True)))
-        ok = ok.join(parents, c, "left")
+        checked = checked.join(parents, c, "left")
         flags.append(F.col(c).isNotNull() & F.col(f"_fk{i}").isNull())
+    reason = (F.when(missing, "null_key" if name != "person" else "null_key_or_name")
+              .when(clash, "duplicate_key").when(_any(flags), "orphan"))
+    checked = checked.select(*columns, reason.alias("reason"))
+    return checked if nulls is None else checked.unionByName(nulls)
+
+
+def split_checked(checked: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """(kept, quarantined) from a checked table; exact repeats are kept once
+    except in has_skill, and quarantined rows carry (table, reason, row)."""
     columns = [f.name for f in SCHEMAS[name].fields]
-    orphan = _any(flags)
-    rejects.append(_quarantine(ok.where(orphan).select(*columns), name, "orphan"))
-    kept = ok.where(~orphan).select(*columns)
+    kept = checked.where(F.col("reason").isNull()).select(*columns)
     if name != "has_skill":
         kept = kept.distinct()
-    return kept, reduce(DataFrame.unionByName, rejects)
+    bad = checked.where(F.col("reason").isNotNull())
+    quarantined = bad.select(F.lit(name).alias("table"), "reason",
+                             F.to_json(F.struct(*columns)).alias("row"))
+    return kept, quarantined
+
+
+def validate_table(t: Tables, name: str) -> tuple[DataFrame, DataFrame]:
+    """(kept, quarantined) for one raw table, checked in one pass that is
+    written once under the checkpoint root and then split."""
+    return split_checked(materialize(check_table(t, name), f"checked-{name}"), name)
 
 
 def _summary_row(spark: SparkSession, table: str, **counts) -> DataFrame:
