@@ -133,17 +133,15 @@ def stored_tables(spark: SparkSession, root: str) -> Tables:
 def refresh_tables(t: Tables, out: str) -> DataFrame:
     """Replace every stored table under `out` with a newly validated set.
 
-    The whole set is validated and staged first; only then is each table
-    replaced by committing the staged rows as its new version. Stopping at
+    The whole set is checked and written first; only then is each table
+    replaced by committing its kept rows as its new version. Stopping at
     any point and rerunning leaves the same tables. Returns (table, rows).
     """
     spark = t.spark
-    staging = fresh_dir(spark, "refresh-staging")
+    checked = {name: materialize(check_table(t, name), f"checked-{name}") for name in TABLE_NAMES}
     for name in TABLE_NAMES:
-        kept, _ = validate_table(t, name)
-        kept.write.parquet(f"{staging}/{name}")
-    for name in TABLE_NAMES:
-        commit_version(spark.read.parquet(f"{staging}/{name}"), f"{out}/{name}")
+        kept, _ = split_checked(checked[name], name)
+        commit_version(kept, f"{out}/{name}")
     stored = stored_tables(spark, out)
     return reduce(DataFrame.unionByName,
                   [_summary_row(spark, name, rows=stored.get(name)) for name in TABLE_NAMES])
