@@ -23,7 +23,9 @@ from talentframe.operators.spells import SPELL_COLUMNS, latest_versions
 from talentframe.plans.lookups import SPELLS_CTE
 from talentframe.session import fresh_dir, materialize
 from talentframe.sources.schemas import FOREIGN_KEYS, KEYS, NOT_NULL, SCHEMAS, TABLE_NAMES
-from talentframe.sources.store import commit_version, read_buckets, read_latest
+from talentframe.sources.store import (
+    bucket_paths, commit_version, compact_buckets, mark_full, read_buckets, read_latest,
+)
 from talentframe.sources.tables import Tables
 from talentframe.sources.validate import distinct_skill_holdings
 
@@ -191,7 +193,7 @@ def read_spells(spark: SparkSession, table_root: str, buckets: set[int] | None =
 
 
 def upsert_spells(records: DataFrame, table_root: str, number: int | None = None,
-                  buckets: int = SPELL_BUCKETS) -> set[int]:
+                  buckets: int = SPELL_BUCKETS, full: bool = False) -> set[int]:
     """Upsert works records into the spell table at `table_root`, keeping each
     (per_id, pos_code)'s latest recorded version, and return the buckets
     rewritten.
@@ -200,21 +202,31 @@ def upsert_spells(records: DataFrame, table_root: str, number: int | None = None
     rewrites only the buckets its records fall in, as a new version; so a
     small batch costs its own size, not the table's. The set of touched
     buckets, at most `buckets` numbers, is the only thing brought to the
-    driver.
+    driver. With `full`, every bucket is rewritten and the version is marked
+    full, which compacts the table: later reads stop at this version.
     """
     spark = records.sparkSession
     incoming = (records.where(F.col("per_id").isNotNull() & F.col("pos_code").isNotNull())
                 .select(*SPELL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
     touched = {r[0] for r in incoming.select(spell_bucket(buckets).alias("b")).distinct().collect()}
+    if full:
+        touched |= set(bucket_paths(spark, table_root))
     stored = read_spells(spark, table_root, touched)
     union = incoming if stored is None else incoming.unionByName(stored.select(*SPELL_COLUMNS))
     if touched:
-        commit_version(latest_versions(union).withColumn("bucket", spell_bucket(buckets)),
-                       table_root, number, partition_by="bucket")
+        path = commit_version(latest_versions(union).withColumn("bucket", spell_bucket(buckets)),
+                              table_root, number, partition_by="bucket")
+        if full or not bucket_paths(spark, table_root).keys() - touched:
+            mark_full(spark, path)
     incoming.unpersist()
     return touched
 
 
+def compact_spells(spark: SparkSession, table_root: str, buckets: int = SPELL_BUCKETS) -> str | None:
+    """Rewrite the spell table as one full version; later reads stop there."""
+    return compact_buckets(spark, table_root, SCHEMAS["works"], "bucket", spell_bucket(buckets))
+
+
 def merge_spells(records: DataFrame, table_root: str, number: int | None = None,
                  buckets: int = SPELL_BUCKETS) -> DataFrame:
     """Upsert works records into the spell table (see `upsert_spells`) and

@@ -88,19 +88,47 @@ def commit_version(df: DataFrame, root: str, number: int | None = None,
     return path
 
 
+FULL_MARKER = "_FULL"
+
+
+def mark_full(spark: SparkSession, version_path: str) -> None:
+    """Mark a committed version of a bucketed table as holding every bucket,
+    so readers need not look at older versions."""
+    jvm = spark.sparkContext._jvm
+    p, fs = _fs(spark, version_path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, FULL_MARKER)).close()
+
+
 def bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
     """For a bucketed table, the folder of each bucket's newest committed
-    version. A version need only hold the buckets it changed."""
+    version. A version need only hold the buckets it changed; versions are
+    read newest first, down to the newest one marked full."""
     latest: dict[int, str] = {}
-    for _, path in committed_versions(spark, root):
+    jvm = spark.sparkContext._jvm
+    for _, path in reversed(committed_versions(spark, root)):
         p, fs = _fs(spark, path)
         for status in fs.listStatus(p):
             m = _BUCKET.match(status.getPath().getName())
             if m and status.isDirectory():
-                latest[int(m.group(1))] = status.getPath().toString()
+                latest.setdefault(int(m.group(1)), status.getPath().toString())
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(p, FULL_MARKER)):
+            break
     return latest
 
 
+def compact_buckets(spark: SparkSession, root: str, schema: StructType, bucket_col: str,
+                    bucket_of) -> str | None:
+    """Rewrite the current rows of every bucket as one new full version, so
+    later reads stop there. `bucket_of` is the column expression that
+    assigns a row to its bucket."""
+    current = read_buckets(spark, root, schema)
+    if current is None:
+        return None
+    path = commit_version(current.withColumn(bucket_col, bucket_of), root, partition_by=bucket_col)
+    mark_full(spark, path)
+    return path
+
+
 def read_buckets(spark: SparkSession, root: str, schema: StructType,
                  buckets: set[int] | None = None) -> DataFrame | None:
     """The current rows of a bucketed table, optionally of some buckets only;

@@ -48,16 +48,18 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, inter
 
 def merge_stream(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
                  pattern: str = "works*.parquet", available_now: bool = True,
-                 interval: str = "1 minute"):
+                 interval: str = "1 minute", compact_every: int = 100):
     """Keep the spell table at `table_root` up to date from the works stream.
 
     With `available_now` the job processes every file present and stops;
     otherwise it keeps running on a processing-time trigger and the running
-    query is returned.
+    query is returned. Every `compact_every`-th micro-batch rewrites the whole
+    table as its version, so reads never look further back than that.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not has_version(spark, table_root, batch_id + 1):
-            upsert_spells(batch, table_root, number=batch_id + 1)
+            upsert_spells(batch, table_root, number=batch_id + 1,
+                          full=(batch_id + 1) % compact_every == 0)
 
     return _run(works_records(spark, folder, pattern), upsert, checkpoint, available_now, interval)
 

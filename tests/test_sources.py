@@ -108,7 +108,8 @@ def test_stream_over_several_files_equals_batch_merge(spark, data_root, scratch)
          .write.parquet(f"{scratch}/tmp{i}"))
         spark.read.parquet(f"{scratch}/tmp{i}").coalesce(1).write.mode("append").parquet(landing)
     table = f"{scratch}/spells"
-    works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
+    works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet",
+                              compact_every=2)
     got = load.read_spells(spark, table)
     want = load.merge_spells(works, f"{scratch}/batch")
     assert normalized(spark_rows(got)) == normalized(spark_rows(want))
@@ -193,3 +194,16 @@ def test_headcount_follows_closing_and_reopening(spark, data_root, scratch):
     assert got == [("C2", 1)]
     works_stream.headcount_stream(spark, landing, pos, f"{scratch}/spells", counts, progress, pattern="*.parquet")
     assert sorted(spark_rows(works_stream.read_headcount(spark, counts))) == [("C2", 1)]
+
+
+def test_compaction_keeps_rows_and_bounds_reads(spark, scratch):
+    from talentframe.sources.store import bucket_paths
+    d, ts = dt.date, dt.datetime
+    # Made-up spells merged in several small batches, then compacted.
+    root = f"{scratch}/spells"
+    for i in range(4):
+        load.merge_spells(_made_up_works(spark, [(f"P{i}", "X1", d(2020, 1, 1), None, ts(2020, 1, 2))]), root)
+    before = sorted(spark_rows(load.read_spells(spark, root)))
+    newest = load.compact_spells(spark, root)
+    assert sorted(spark_rows(load.read_spells(spark, root))) == before
+    assert all(newest.rsplit("/", 1)[-1] in p for p in bucket_paths(spark, root).values())
