@@ -7,7 +7,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from talentframe.operators.covers import smallest_covers
 from talentframe.operators.subsets import subset_counts, subset_holders
