@@ -31,14 +31,17 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs(hashes, min(words, len(hashes)) or 1))
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """A hash for each band of the set's min-max signature."""
-    low, high = np.empty(len(_FACTORS), np.uint64), np.empty(len(_FACTORS), np.uint64)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, which mustn't be empty, a hash of every band of its min-max signature."""
+    if not sets:
+        return np.zeros((0, BANDS), np.int64)
+    every, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    values = np.empty((len(sets), 2, len(_FACTORS)), np.uint64)
     for i, factor in enumerate(_FACTORS):
-        permuted = found * factor
-        low[i], high[i] = permuted.min(), permuted.max()
-    bands = np.concatenate([low, high]).reshape(BANDS, ROWS)
-    return mixed((mixed(bands) * _FACTORS[:ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        permuted = every * factor
+        values[:, 0, i], values[:, 1, i] = np.minimum.reduceat(permuted, starts), np.maximum.reduceat(permuted, starts)
+    bands = mixed(values.reshape(len(sets), BANDS, ROWS)) * _FACTORS[:ROWS]
+    return mixed(bands.sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame, steps: Steps, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text",
@@ -57,10 +60,11 @@ def near_duplicate_groups(docs: DataFrame, steps: Steps, words: int = 5, percent
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingles(t, words) for t in batch.column(1).to_pylist()]
+            bands = iter(signatures([s for s in sets if len(s)]).tolist())
             marks = [(int(mixed(s).sum(dtype=np.uint64).view(np.int64)), int(mixed(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).view(np.int64))) if len(s) else (0, 0) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()), *[pa.array([m[i] for m in marks], pa.int64()) for i in (0, 1)],
-                 pa.array([signature(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))], names=["id", "n", "m1", "m2", "bands"])
+                 pa.array([next(bands) if len(s) else [] for s in sets], pa.list_(pa.int64()))], names=["id", "n", "m1", "m2", "bands"])
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple[int | None, np.ndarray] = None, np.zeros(0, np.uint64)

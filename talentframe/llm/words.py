@@ -44,10 +44,21 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of every `n` consecutive ones."""
-    m = len(hashes) - n + 1
-    if m <= 0:
+    if len(hashes) < n or n < 1:
         return np.zeros(0, np.uint64)
-    up, total = powers(n), np.zeros(m, np.uint64)
-    for i in range(n):
-        total += hashes[i:i + m] * up[0, i]
-    return mixed(total)
+    up, down = powers(len(hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:len(hashes)], dtype=np.uint64)])
+    return mixed((sums[n:] - sums[:-n]) * down[:len(sums) - n])
+
+
+def byte_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit number for each byte, to make hashes of runs from."""
+    return _BYTES[np.frombuffer(data, np.uint8)]
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words, one after another, and where each text's
+    begin and the last one's end."""
+    hashes, starts, _ = word_hashes(b"\n".join(texts))
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    return hashes, np.append(np.searchsorted(starts, np.cumsum(sizes) - sizes), len(hashes))
