@@ -34,4 +34,4 @@ def group_id(code: str = "ind_id") -> Column:
     eight ASCII digits (leading zeros allowed), else the result is NULL.
     """
     trimmed = F.regexp_replace(F.col(code), r"^[ \t]+|[ \t]+$", "")
-    return F.when(trimmed.rlike(r"^[0-9]{1,8}$"), trimmed.cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]{1,8}\z"), trimmed.cast("bigint"))

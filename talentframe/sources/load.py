@@ -61,7 +61,7 @@ def check_table(t: Tables, name: str) -> DataFrame:
     key = KEYS.get(name)
     clash = F.lit(False)
     if key is not None:
-        clashing = (checked.where(~missing).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        clashing = (checked.where(~_any([F.col(c).isNull() for c in key])).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
                     .where(F.col("_n") > 1).select(*key, F.lit(True).alias("_clash")))
         checked = checked.join(clashing, list(key), "left")
         clash = F.col("_clash").isNotNull()
@@ -192,31 +192,26 @@ def read_spells(spark: SparkSession, table_root: str, buckets: set[int] | None =
     return read_buckets(spark, table_root, SCHEMAS["works"], buckets)
 
 
-def upsert_spells(records: DataFrame, table_root: str, number: int | None = None,
-                  buckets: int = SPELL_BUCKETS, full: bool = False) -> set[int]:
+def upsert_spells(records: DataFrame, table_root: str, buckets: int = SPELL_BUCKETS) -> set[int]:
     """Upsert works records into the spell table at `table_root`, keeping each
     (per_id, pos_code)'s latest recorded version, and return the buckets
     rewritten.
 
     The table is hashed by person into `buckets` buckets, and an upsert
     rewrites only the buckets its records fall in, as a new version; so a
-    small batch costs its own size, not the table's. The set of touched
-    buckets, at most `buckets` numbers, is the only thing brought to the
-    driver. With `full`, every bucket is rewritten and the version is marked
-    full, which compacts the table: later reads stop at this version.
+    batch for few people costs their buckets, not the table. The set of touched
+    buckets, at most `buckets` numbers, is the only thing brought to the driver.
     """
     spark = records.sparkSession
     incoming = (records.where(F.col("per_id").isNotNull() & F.col("pos_code").isNotNull())
                 .select(*SPELL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
     touched = {r[0] for r in incoming.select(spell_bucket(buckets).alias("b")).distinct().collect()}
-    if full:
-        touched |= set(bucket_paths(spark, table_root))
     stored = read_spells(spark, table_root, touched)
     union = incoming if stored is None else incoming.unionByName(stored.select(*SPELL_COLUMNS))
     if touched:
         path = commit_version(latest_versions(union).withColumn("bucket", spell_bucket(buckets)),
-                              table_root, number, partition_by="bucket")
-        if full or not bucket_paths(spark, table_root).keys() - touched:
+                              table_root, partition_by="bucket")
+        if not bucket_paths(spark, table_root).keys() - touched:
             mark_full(spark, path)
     incoming.unpersist()
     return touched
@@ -227,13 +222,12 @@ def compact_spells(spark: SparkSession, table_root: str, buckets: int = SPELL_BU
     return compact_buckets(spark, table_root, SCHEMAS["works"], "bucket", spell_bucket(buckets))
 
 
-def merge_spells(records: DataFrame, table_root: str, number: int | None = None,
-                 buckets: int = SPELL_BUCKETS) -> DataFrame:
+def merge_spells(records: DataFrame, table_root: str, buckets: int = SPELL_BUCKETS) -> DataFrame:
     """Upsert works records into the spell table (see `upsert_spells`) and
     return the whole table. Merging in any order, or merging a batch twice,
     gives the same table."""
     spark = records.sparkSession
-    upsert_spells(records, table_root, number, buckets)
+    upsert_spells(records, table_root, buckets)
     table = read_spells(spark, table_root)
     return table if table is not None else spark.createDataFrame([], SCHEMAS["works"])
 
@@ -285,7 +279,8 @@ def _validation_ctes(name: str) -> str:
                          for c, parent, pc in refs) or "FALSE"
     if key is not None:
         k = ", ".join(key)
-        clash = f"{name}_clash AS (SELECT {k} FROM (SELECT DISTINCT * FROM {name}_ok) GROUP BY {k} HAVING count(*) > 1),"
+        keyed = " AND ".join(f"{c} IS NOT NULL" for c in key)
+        clash = f"{name}_clash AS (SELECT {k} FROM (SELECT DISTINCT * FROM {name}_base WHERE {keyed}) GROUP BY {k} HAVING count(*) > 1),"
         match = " AND ".join(f"c.{c} = o.{c}" for c in key)
         in_clash = f"EXISTS (SELECT 1 FROM {name}_clash c WHERE {match})"
     else:

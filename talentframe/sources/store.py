@@ -56,8 +56,9 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return versions[-1][1] if versions else None
 
 
-def has_version(spark: SparkSession, root: str, number: int) -> bool:
-    return any(n == number for n, _ in committed_versions(spark, root))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:

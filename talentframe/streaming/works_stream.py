@@ -2,13 +2,11 @@
 
 Works records arrive as Parquet files in a landing folder, late and
 repeated. Each micro-batch is upserted into the spell table (the latest
-recorded version per person and position) with `foreachBatch`; the table
-version written for batch n is number n + 1, so a batch replayed after a
-restart finds its version already committed and is skipped. Progress is
-kept in the stream's checkpoint, state in the versioned spell table, so a
-stopped job resumes without loss and without applying a record twice. The
-spell table is bucketed by spell key and a micro-batch rewrites only the
-buckets its records touch.
+recorded version per person and position) with `foreachBatch`, as the next
+version of the table. Merging a record again changes nothing, so a batch that is
+replayed after a restart, or with a lost checkpoint, leaves the table right, and
+batch merges and compactions may run between micro-batches. The spell table is
+bucketed by person and a micro-batch rewrites only the buckets its records touch.
 """
 
 from __future__ import annotations
@@ -23,14 +21,15 @@ from talentframe.plans.lookups import SPELLS_CTE
 from talentframe.session import fresh_dir
 from talentframe.sources.load import read_spells, spell_bucket, upsert_spells
 from talentframe.sources.schemas import SCHEMAS
-from talentframe.sources.store import commit_version, has_version, read_buckets
-from talentframe.sources.tables import Tables
+from talentframe.sources.store import commit_version, is_folder, read_buckets
+from talentframe.sources.tables import Tables, table_path
 
 
 def works_records(spark: SparkSession, folder: str, pattern: str = "works*.parquet",
-                  files_per_batch: int | None = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """The works files in `folder` (matching `pattern`) as a stream, in file
-    order, `files_per_batch` files per micro-batch."""
+    order. `files_per_batch` bounds a micro-batch; without it, each takes all
+    files that have arrived."""
     reader = spark.readStream.schema(SCHEMAS["works"]).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,18 +47,16 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, inter
 
 def merge_stream(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
                  pattern: str = "works*.parquet", available_now: bool = True,
-                 interval: str = "1 minute", compact_every: int = 100):
+                 interval: str = "1 minute"):
     """Keep the spell table at `table_root` up to date from the works stream.
 
     With `available_now` the job processes every file present and stops;
     otherwise it keeps running on a processing-time trigger and the running
-    query is returned. Every `compact_every`-th micro-batch rewrites the whole
-    table as its version, so reads never look further back than that.
+    query is returned. `compact_spells` may run at any time to bound how far
+    back reads look.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not has_version(spark, table_root, batch_id + 1):
-            upsert_spells(batch, table_root, number=batch_id + 1,
-                          full=(batch_id + 1) % compact_every == 0)
+        upsert_spells(batch, table_root)
 
     return _run(works_records(spark, folder, pattern), upsert, checkpoint, available_now, interval)
 
@@ -76,18 +73,11 @@ def headcount_stream(spark: SparkSession, folder: str, position: DataFrame, tabl
     live in one bucket and distinct counts per (bucket, company) add up to
     the company's count. Each micro-batch upserts the spells of the buckets
     it touches and recounts those buckets only; a spell that closes or
-    reopens moves the count, and a replayed batch finds its versions
-    committed and changes nothing.
+    reopens moves the count, and a replayed batch counts the same buckets to
+    the same result.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if has_version(spark, counts_root, number):
-            return
-        if has_version(spark, table_root, number):
-            touched = {r[0] for r in batch.where(F.col("per_id").isNotNull() & F.col("pos_code").isNotNull())
-                       .select(spell_bucket().alias("b")).distinct().collect()}
-        else:
-            touched = upsert_spells(batch, table_root, number=number)
+        touched = upsert_spells(batch, table_root)
         if not touched:
             return
         spells_now = read_spells(spark, table_root, touched).withColumn("bucket", spell_bucket())
@@ -99,7 +89,7 @@ def headcount_stream(spark: SparkSession, folder: str, position: DataFrame, tabl
         markers = spark.createDataFrame([(b,) for b in sorted(touched)], "bucket int").select(
             "bucket", F.lit(None).cast("string").alias("comp_id"), F.lit(0).cast("bigint").alias("workers"))
         commit_version(counts.select("bucket", "comp_id", "workers").unionByName(markers),
-                       counts_root, number, partition_by="bucket")
+                       counts_root, partition_by="bucket")
 
     return _run(works_records(spark, folder, pattern), upsert, checkpoint, available_now, interval)
 
@@ -116,19 +106,29 @@ def read_headcount(spark: SparkSession, counts_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
+def works_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder to stream the works table under `path` from, and the pattern
+    of its files: the table may be one file or a folder of part files."""
+    whole = table_path(path, "works")
+    return (whole, "*.parquet") if is_folder(spark, whole) else (path, "works.parquet")
+
+
 def works_stream_merge_job(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the works file under `path` into a new spell table and return it."""
+    """Stream the works table under `path` into a new spell table and return it."""
     table = fresh_dir(spark, "spells-stream")
-    merge_stream(spark, path, table, fresh_dir(spark, "spells-stream-progress"))
-    return read_spells(spark, table)
+    folder, pattern = works_files(spark, path)
+    merge_stream(spark, folder, table, fresh_dir(spark, "spells-stream-progress"), pattern)
+    spells = read_spells(spark, table)
+    return spells if spells is not None else spark.createDataFrame([], SCHEMAS["works"])
 
 
 def company_headcount_stream_job(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the works file under `path` and return the live company counts."""
+    """Stream the works table under `path` and return the live company counts."""
     t = Tables.read(spark, path)
     counts = fresh_dir(spark, "headcount-stream")
-    headcount_stream(spark, path, t.job_position, fresh_dir(spark, "headcount-spells"), counts,
-                     fresh_dir(spark, "headcount-progress"))
+    folder, pattern = works_files(spark, path)
+    headcount_stream(spark, folder, t.job_position, fresh_dir(spark, "headcount-spells"), counts,
+                     fresh_dir(spark, "headcount-progress"), pattern)
     return read_headcount(spark, counts)
 
 

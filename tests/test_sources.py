@@ -108,8 +108,7 @@ def test_stream_over_several_files_equals_batch_merge(spark, data_root, scratch)
          .write.parquet(f"{scratch}/tmp{i}"))
         spark.read.parquet(f"{scratch}/tmp{i}").coalesce(1).write.mode("append").parquet(landing)
     table = f"{scratch}/spells"
-    works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet",
-                              compact_every=2)
+    works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
     got = load.read_spells(spark, table)
     want = load.merge_spells(works, f"{scratch}/batch")
     assert normalized(spark_rows(got)) == normalized(spark_rows(want))
@@ -207,3 +206,47 @@ def test_compaction_keeps_rows_and_bounds_reads(spark, scratch):
     newest = load.compact_spells(spark, root)
     assert sorted(spark_rows(load.read_spells(spark, root))) == before
     assert all(newest.rsplit("/", 1)[-1] in p for p in bucket_paths(spark, root).values())
+
+
+def _people(table) -> list[str]:
+    return sorted(r["per_id"] for r in table.select("per_id").collect())
+
+
+def test_stream_goes_on_after_compaction_merge_and_lost_checkpoint(spark, scratch):
+    d, ts = dt.date, dt.datetime
+    table, landing = f"{scratch}/spells", f"{scratch}/landing"
+
+    # Made-up spells that arrive one person at a time.
+    def arrive(person: str) -> None:
+        _made_up_works(spark, [(person, "X1", d(2020, 1, 1), None, ts(2020, 1, 2))]).coalesce(1).write.mode("append").parquet(landing)
+
+    arrive("P1")
+    works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
+    load.compact_spells(spark, table)
+    arrive("P2")
+    works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
+    load.merge_spells(_made_up_works(spark, [("P9", "X1", d(2020, 1, 1), None, ts(2020, 1, 2))]), table)
+    arrive("P3")
+    works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
+    assert _people(load.read_spells(spark, table)) == ["P1", "P2", "P3", "P9"]
+    arrive("P4")
+    works_stream.merge_stream(spark, landing, table, f"{scratch}/new-progress", pattern="*.parquet")
+    assert _people(load.read_spells(spark, table)) == ["P1", "P2", "P3", "P4", "P9"]
+
+
+def test_stream_jobs_read_tables_of_several_files_and_empty_ones(spark, data_root, scratch):
+    import shutil
+    shutil.copytree(f"{data_root}/sf0.001", f"{scratch}/split", ignore=shutil.ignore_patterns("works.parquet"))
+    works = Tables.read(spark, f"{data_root}/sf0.001").works
+    works.repartition(3).write.parquet(f"{scratch}/split/works.parquet")
+    for job in (works_stream.works_stream_merge_job, works_stream.company_headcount_stream_job):
+        assert normalized(spark_rows(job(spark, f"{scratch}/split"))) == normalized(spark_rows(job(spark, f"{data_root}/sf0.001")))
+    works.limit(0).write.parquet(f"{scratch}/none/works.parquet")
+    assert works_stream.works_stream_merge_job(spark, f"{scratch}/none").count() == 0
+
+
+def test_every_row_of_a_contradicted_key_is_quarantined(spark, data_root):
+    # Made-up people: two rows for P1 disagree, one by having no name.
+    people = spark.createDataFrame([("P1", "Ann", None, None, None), ("P1", None, None, None, None), ("P2", "Bo", None, None, None)], SCHEMAS["person"])
+    kept, gone = load.validate_table(Tables(spark, {"person": people}), "person")
+    assert _people(kept) == ["P2"] and gone.count() == 2
