@@ -84,9 +84,9 @@ def mix(docs: DataFrame, steps: Steps, **how) -> DataFrame:
     Every row has its own doc_id or repeats another row whole. Documents without
     words aren't taken."""
     plan = mix_plan(steps.keep(docs.select("doc_id", "source", word_count().alias("size")), "word-counts"), steps, **how)
-    copies = steps.keep(plan.where("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken", F.posexplode("shards").alias("_copy", "_shard")), "mix-copies")
-    words = F.least(F.col("size"), F.col("taken") - F.col("_copy") * F.col("size"))
-    text = F.when(words == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.lit(1), words.cast("int")), " "))
+    copies = steps.keep(plan.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.posexplode("shards").alias("_copy", "_shard")), "mix-copies")
+    words = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
+    text = F.when(words == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.lit(1), words.cast("int")), " "))
     rows = docs.join(copies, F.col("doc_id") == F.col("_id"))
     order = F.xxhash64("doc_id", "_copy", F.lit(how.get("seed", 11)))
     rows = rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else rows.withColumn("text", text)
