@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentframe.llm.common import Steps, slices
-from talentframe.llm.words import mixed, powers, runs
+from talentframe.llm.words import mixed, runs
 
 #: Windows whose seeds are sought at once.
 _PIECE = 1 << 20
@@ -94,14 +94,10 @@ def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id
             of = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy()).astype(np.uint64)
             at = np.isin(keys ^ mixed(text.astype(np.uint64)), wanted ^ mixed(of))
             keys, text, first, last = keys[at], text[at], first[at], last[at]
-            # A region is known by its seed and a hash of its units.
-            up, down = powers(len(hashes) + 1)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes) * up[:len(hashes)], dtype=np.uint64)])
-            mark = mixed((sums[last + units.length] - sums[first]) * down[first] + (last - first).astype(np.uint64))
             ends = (last + units.length).tolist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(mark.view(np.int64)), pa.array(batch.column(0).to_numpy()[text]), pa.array(first - bounds[text]), pa.array(last - first + 1),
-                 pa.array(map(cut, first.tolist(), ends), pa.binary())], names=["seed", "mark", "id", "start", "n", "region"])
+                [pa.array(keys.view(np.int64)), pa.array(batch.column(0).to_numpy()[text]), pa.array(first - bounds[text]), pa.array(last - first + 1),
+                 pa.array(map(cut, first.tolist(), ends), pa.binary())], names=["seed", "id", "start", "n", "region"])
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of each region's windows, the runs that a smaller document has."""
@@ -115,14 +111,18 @@ def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id
             yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row[starts]]), pa.array(base + starts), pa.array(base + ends + units.length)], names=["id", "start", "end"])
 
     sown = steps.keep(texts.mapInArrow(seeds, "seed long, id long"), "seeds")
-    shared = sown.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("seed")
+    # Written on its own, so that the shuffle files of the two steps never lie side by side.
+    shared = steps.keep(sown.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("seed"), "common-seeds")
     wanted = steps.keep(sown.join(shared.hint("shuffle_hash"), "seed").groupBy("id").agg(F.collect_list("seed").alias("seeds")), "shared-seeds")
-    steps.drop("seeds")
-    found = steps.keep(texts.join(wanted, "id").mapInArrow(around, "seed long, mark long, id long, start long, n long, region binary"), "regions")
-    distinct = steps.keep(found.groupBy("seed", "mark", "n", "region").agg(F.min("id").alias("low")), "distinct-regions")
+    steps.drop("seeds", "common-seeds")
+    found = steps.keep(texts.join(wanted, "id").mapInArrow(around, "seed long, id long, start long, n long, region binary"), "regions")
+    steps.drop("shared-seeds")
+    distinct = steps.keep(found.groupBy("seed", "n", "region").agg(F.min("id").alias("low")), "distinct-regions")
+    # From here on a region is known by its seed and a hash, which is cheaper made again than stored.
+    mark = F.xxhash64("region").alias("mark")
     per_seed = distinct.groupBy("seed").agg(F.count("*").alias("many"))
     total = distinct.count()
-    known = distinct.join(per_seed, "seed")
+    known = distinct.select("*", mark).join(per_seed, "seed")
     alone = known.where("many = 1").select("seed", "mark", F.array_repeat("low", F.col("n").cast("int")).alias("lows"))
 
     def meet(of: pa.Table) -> pa.Table:
@@ -137,10 +137,12 @@ def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id
               .select("seed", "mark", F.col("lows.least").alias("lows")))
     lows = steps.keep(alone.union(met).union(single), "window-origins")
     steps.drop("distinct-regions")
-    placed = found.select("seed", "mark", "id", "start").join(lows, ["seed", "mark"]).select("id", "start", "lows")
+    placed = found.select("seed", mark, "id", "start").join(lows, ["seed", "mark"]).select("id", "start", "lows")
     spans = placed.mapInArrow(overlaps, "id long, start long, end long").select("id", F.struct("start", "end").alias("span"))
     spans = spans.groupBy("id").agg(F.array_sort(F.collect_list("span")).alias("spans"))
-    return steps.keep(spans.select(F.col("id").alias(id), "spans"), "repeated-spans")
+    spans = steps.keep(spans.select(F.col("id").alias(id), "spans"), "repeated-spans")
+    steps.drop("regions", "window-origins")
+    return spans
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
