@@ -120,23 +120,23 @@ def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id
     distinct = steps.keep(found.groupBy("seed", "n", "region").agg(F.min("id").alias("low")), "distinct-regions")
     # From here on a region is known by its seed and a hash, which is cheaper made again than stored.
     mark = F.xxhash64("region").alias("mark")
-    per_seed = distinct.groupBy("seed").agg(F.count("*").alias("many"))
     total = distinct.count()
-    known = distinct.select("*", mark).join(per_seed, "seed")
-    alone = known.where("many = 1").select("seed", "mark", F.array_repeat("low", F.col("n").cast("int")).alias("lows"))
+    # Stored, so that Spark knows its size: mostly a few rows, which it broadcasts, and the regions stay where they are.
+    common = steps.keep(distinct.groupBy("seed").agg(F.count("*").alias("many")).where(F.col("many") > group).select("seed"), "crowded-seeds")
+    known = distinct.select("*", mark)
 
     def meet(of: pa.Table) -> pa.Table:
         lows = find(of["region"].to_pylist(), of["low"].to_numpy())
         return pa.table({"seed": of["seed"], "mark": of["mark"], "lows": pa.array(lows, pa.list_(pa.int64()))})
 
-    some = known.where((F.col("many") > 1) & (F.col("many") <= group)).select("seed", "mark", "low", "region", F.pmod(F.xxhash64("seed"), F.lit(total // group + 1)).alias("task"))
+    some = known.join(common, "seed", "left_anti").select("seed", "mark", "low", "region", F.pmod(F.xxhash64("seed"), F.lit(total // group + 1)).alias("task"))
     met = some.groupBy("task").applyInArrow(meet, "seed long, mark long, lows array<long>")
-    each = known.where(F.col("many") > group).select("seed", "mark", "low", F.posexplode(F.transform(F.sequence(F.lit(0), F.col("n").cast("int") - 1), lambda i: units.window(F.col("region"), i))).alias("i", "window"))
+    each = known.join(common, "seed", "left_semi").select("seed", "mark", "low", F.posexplode(F.transform(F.sequence(F.lit(0), F.col("n").cast("int") - 1), lambda i: units.window(F.col("region"), i))).alias("i", "window"))
     least = each.groupBy("seed", "window").agg(F.min("low").alias("least"))
     single = (each.drop("low").join(least, ["seed", "window"]).groupBy("seed", "mark").agg(F.array_sort(F.collect_list(F.struct("i", "least"))).alias("lows"))
               .select("seed", "mark", F.col("lows.least").alias("lows")))
-    lows = steps.keep(alone.union(met).union(single), "window-origins")
-    steps.drop("distinct-regions")
+    lows = steps.keep(met.union(single), "window-origins")
+    steps.drop("distinct-regions", "crowded-seeds")
     placed = found.select("seed", mark, "id", "start").join(lows, ["seed", "mark"]).select("id", "start", "lows")
     spans = placed.mapInArrow(overlaps, "id long, start long, end long").select("id", F.struct("start", "end").alias("span"))
     spans = spans.groupBy("id").agg(F.array_sort(F.collect_list("span")).alias("spans"))
