@@ -18,7 +18,7 @@ from talentframe.functions.pay import group_id
 from talentframe.sources.tables import Tables
 
 
-def _top_key(df: DataFrame, key: str):
+def top_key(df: DataFrame, key: str):
     """The most frequent non-null `key`, ties broken by the smallest value."""
     row = (df.where(F.col(key).isNotNull()).groupBy(key).count()
            .orderBy(F.col("count").desc(), F.col(key).asc()).select(key).first())
@@ -28,35 +28,35 @@ def _top_key(df: DataFrame, key: str):
 def busiest_company(t: Tables) -> str | None:
     """The company row with the most positions."""
     pos = t.job_position.select("comp_id").join(t.company.select("comp_id"), "comp_id", "left_semi")
-    return _top_key(pos, "comp_id")
+    return top_key(pos, "comp_id")
 
 
 def most_skilled_person(t: Tables) -> str | None:
     """The person row with the most skill-holding rows."""
     held = t.has_skill.select("per_id").join(t.person.select("per_id"), "per_id", "left_semi")
-    return _top_key(held, "per_id")
+    return top_key(held, "per_id")
 
 
 def most_held_position(t: Tables) -> str | None:
     """The position row with the most employment records."""
     recs = (t.works.where(F.col("per_id").isNotNull()).select("pos_code")
             .join(t.job_position.select("pos_code"), "pos_code", "left_semi"))
-    return _top_key(recs, "pos_code")
+    return top_key(recs, "pos_code")
 
 
 def largest_occupation(t: Tables) -> str | None:
     """The occupation code carried by the most positions."""
-    return _top_key(t.job_position.select("job_cate"), "job_cate")
+    return top_key(t.job_position.select("job_cate"), "job_cate")
 
 
 def common_industry_code(t: Tables) -> str | None:
     """The most common industry code text among companies."""
-    return _top_key(t.company.select("ind_id"), "ind_id")
+    return top_key(t.company.select("ind_id"), "ind_id")
 
 
 def common_group_id(t: Tables) -> int | None:
     """The most common numeric industry-group id among companies."""
-    return _top_key(t.company.select(group_id().alias("gid")), "gid")
+    return top_key(t.company.select(group_id().alias("gid")), "gid")
 
 
 # ---- SQL fragments (DuckDB dialect) shared by the SQL statements ----

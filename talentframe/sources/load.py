@@ -16,18 +16,18 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentframe.operators.spells import SPELL_COLUMNS, latest_versions
 from talentframe.plans.lookups import SPELLS_CTE
 from talentframe.session import fresh_dir, materialize
-from talentframe.sources.schemas import FOREIGN_KEYS, KEYS, NOT_NULL, SCHEMAS, TABLE_NAMES
+from talentframe.sources.schemas import FOREIGN_KEYS, KEYS, LIMITS, NOT_NULL, SCHEMAS, TABLE_NAMES
 from talentframe.sources.store import (
     bucket_paths, commit_version, compact_buckets, mark_full, read_buckets, read_latest,
 )
 from talentframe.sources.tables import Tables
-from talentframe.sources.validate import distinct_skill_holdings
+from talentframe.sources.validate import distinct_skill_holdings, too_long
 
 
 def _any(conds):
@@ -178,6 +178,61 @@ def append_validated_rows(batch: DataFrame, stored_path: str, company: DataFrame
     return spark.read.parquet(rejects_path)
 
 
+def check_linked_rows(batch: DataFrame, stored: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of a batch for table `name`, with the first `reason` to
+    reject each, or NULL: 'stored_key', 'repeated_key' (a different row of the
+    batch has its key), 'limit' (a text or number is too long) or 'orphan' (a
+    non-null value of a column in `parents` is not among that frame's values)."""
+    key, columns = list(KEYS[name]), [f.name for f in SCHEMAS[name].fields]
+    rows = batch.select(*columns).distinct().withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    rows = rows.join(stored.select(*key).distinct().withColumn("_stored", F.lit(True)), key, "left")
+    for column, known in parents.items():
+        known = known.select(F.col(known.columns[0]).alias(column)).distinct().withColumn(f"_{column}", F.lit(True))
+        rows = rows.join(known, column, "left")
+    reason = (F.when(F.col("_stored").isNotNull(), "stored_key").when(F.col("_n") > 1, "repeated_key")
+              .when(_any([too_long(c, limit) for c, limit in LIMITS[name].items()]), "limit")
+              .when(_any([F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c in parents]), "orphan"))
+    return rows.select(*columns, reason.alias("reason"))
+
+
+def append_employer_batch(batch: Tables, stored: dict[str, str], job_category: DataFrame, knowledge_skill: DataFrame,
+                          rejects_path: str) -> DataFrame:
+    """Append new employers, their positions and the skills these require to the
+    tables at the paths `stored` (company, job_position, requires).
+
+    A row may refer to stored rows and to accepted ones of the same batch, so
+    rejecting an employer rejects its positions, and these their requirements.
+    All three tables are checked before anything is written, then the rejected
+    rows are stored with their reasons, then the accepted ones appended; stored
+    rows never change. Returns (table, code, ks_code, reason), one row per
+    rejected key. After a stop, a rerun appends what is missing.
+    """
+    spark = batch.spark
+    checked: dict[str, DataFrame] = {}
+
+    def known(name: str, column: str) -> DataFrame:
+        return before[name].select(column).unionByName(checked[name].where(F.col("reason").isNull()).select(column))
+
+    before = {name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in stored.items()}
+    references = {
+        "company": lambda: {},
+        "job_position": lambda: {"comp_id": known("company", "comp_id"), "job_cate": job_category.select("job_cate")},
+        "requires": lambda: {"pos_code": known("job_position", "pos_code"), "ks_code": knowledge_skill.select("ks_code")},
+    }
+    for name, parents in references.items():
+        checked[name] = materialize(check_linked_rows(batch.get(name), before[name], name, parents()), f"checked-{name}")
+    rejected = reduce(DataFrame.unionByName, [
+        df.where(F.col("reason").isNotNull())
+        .select(F.lit(name).alias("table"), F.col(KEYS[name][0]).alias("code"),
+                (F.col("ks_code") if name == "requires" else F.lit(None).cast("string")).alias("ks_code"), "reason",
+                F.to_json(F.struct(*[c for c in df.columns if c != "reason"])).alias("row"))
+        for name, df in checked.items()])
+    rejected.write.parquet(rejects_path)
+    for name, df in checked.items():
+        df.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(stored[name])
+    return spark.read.schema(rejected.schema).parquet(rejects_path).select("table", "code", "ks_code", "reason").distinct()
+
+
 SPELL_BUCKETS = 64
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas, keys and limits of the twelve raw workforce tables.
+"""Declared schemas of the raw tables, with keys and limits of the twelve workforce tables.
 
 Tables are always read with these schemas, never inferred, so a file with a
 drifted type fails loudly at the scan instead of silently changing results.
@@ -43,8 +43,20 @@ SCHEMAS: dict[str, T.StructType] = {
     "teaches": _schema(("c_code", S), ("ks_code", S)),
 }
 
+# The tables that are loaded, audited and refreshed together.
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Catalogues beside them, only read.
+SCHEMAS |= {
+    "skill_category": _schema(("cc_code", S), ("func_code", S), ("work_function", S)),
+    "core_skill": _schema(("job_cate", S), ("cc_code", S), ("func_code", S)),
+    "prerequisite": _schema(("c_code", S), ("required_code", S)),
+    "section": _schema(
+        ("c_code", S), ("sec_no", S), ("year", I), ("complete_date", D), ("offered_by", S),
+        ("format", S), ("price", I),
+    ),
+}
+
 # Primary keys. has_skill has none; works is keyed by spell once reduced to
 # its latest recorded version.
 KEYS: dict[str, tuple[str, ...]] = {

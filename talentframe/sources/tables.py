@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentframe.sources.schemas import SCHEMAS, TABLE_NAMES
+from talentframe.sources.schemas import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,7 +37,7 @@ class Tables:
         return cls(spark, root=root)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLE_NAMES:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         frames = self.__dict__["_frames"]
         if name not in frames:

@@ -57,14 +57,17 @@ def orphan_rows(t: Tables) -> DataFrame:
     return _union(frames)
 
 
+def too_long(column: str, limit: int | tuple[str, int]) -> F.Column:
+    """Whether a value has more characters, or a number more digits, than its limit."""
+    if isinstance(limit, tuple):
+        return F.length(F.regexp_replace(F.col(column).cast("string"), "-", "")) > limit[1]
+    return F.char_length(column) > limit
+
+
 def _violation_terms(table: str) -> list[tuple[str, str, F.Column]]:
     terms = [(c, "not_null", F.count_if(F.col(c).isNull())) for c in NOT_NULL[table]]
     for c, limit in LIMITS[table].items():
-        if isinstance(limit, tuple):
-            digits = F.length(F.regexp_replace(F.col(c).cast("string"), "-", ""))
-            terms.append((c, "digits", F.count_if(digits > limit[1])))
-        else:
-            terms.append((c, "length", F.count_if(F.char_length(c) > limit)))
+        terms.append((c, "digits" if isinstance(limit, tuple) else "length", F.count_if(too_long(c, limit))))
     return terms
 
 

@@ -8,14 +8,14 @@ import math
 
 import duckdb
 
-from talentframe.sources.schemas import TABLE_NAMES
+from talentframe.sources.schemas import SCHEMAS
 from talentframe.sources.tables import table_path
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 

@@ -250,3 +250,25 @@ def test_every_row_of_a_contradicted_key_is_quarantined(spark, data_root):
     people = spark.createDataFrame([("P1", "Ann", None, None, None), ("P1", None, None, None, None), ("P2", "Bo", None, None, None)], SCHEMAS["person"])
     kept, gone = load.validate_table(Tables(spark, {"person": people}), "person")
     assert _people(kept) == ["P2"] and gone.count() == 2
+
+
+def test_linked_append_follows_rejected_parents(spark, scratch):
+    # Made-up batch: C2 is new, C3 comes twice, C4 has a long website, C1 is stored; X4 and X5 name rejected employers.
+    company, position, requires = (SCHEMAS[n] for n in ("company", "job_position", "requires"))
+    stored = {n: f"{scratch}/{n}" for n in ("company", "job_position", "requires")}
+    spark.createDataFrame([("C1", None, None)], company).write.parquet(stored["company"])
+    spark.createDataFrame([("X1", "t", None, 10, "wage", None, "C1")], position).write.parquet(stored["job_position"])
+    spark.createDataFrame([("X1", "K1", None)], requires).write.parquet(stored["requires"])
+    batch = Tables(spark, {
+        "company": spark.createDataFrame([("C1", "9", None), ("C2", None, None), ("C2", None, None), ("C3", "1", None), ("C3", "2", None), ("C4", None, "w" * 41)], company),
+        "job_position": spark.createDataFrame([("X2", "t", None, 10, "wage", None, "C2"), ("X3", "t", None, 123456789, "wage", None, None),
+                                               ("X4", "t", None, 10, "wage", None, "C3"), ("X5", "t", None, 10, "wage", None, "C4")], position),
+        "requires": spark.createDataFrame([("X2", "K1", None), ("X1", "K1", "yes"), ("X4", "K1", None), ("X2", "K9", None)], requires)})
+    skills = spark.createDataFrame([("K1", None, "f", "t", "d", "medium")], SCHEMAS["knowledge_skill"])
+    rejected = load.append_employer_batch(batch, stored, spark.createDataFrame([], SCHEMAS["job_category"]), skills, f"{scratch}/rejects")
+    assert sorted(map(str, spark_rows(rejected))) == sorted(map(str, [
+        ("company", "C1", None, "stored_key"), ("company", "C3", None, "repeated_key"), ("company", "C4", None, "limit"),
+        ("job_position", "X3", None, "limit"), ("job_position", "X4", None, "orphan"), ("job_position", "X5", None, "orphan"),
+        ("requires", "X1", "K1", "stored_key"), ("requires", "X2", "K9", "orphan"), ("requires", "X4", "K1", "orphan")]))
+    kept = {n: sorted(r[0] for r in spark.read.parquet(path).collect()) for n, path in stored.items()}
+    assert kept == {"company": ["C1", "C2"], "job_position": ["X1", "X2"], "requires": ["X1", "X2"]}
