@@ -22,11 +22,16 @@ from talentframe.llm.common import slices
 #: A comment, a declaration, an element whose content is no markup, or a tag.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|title|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Words in an element's class, id or role that mark it as no part of the article.
-ASIDE = re.compile(r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social"
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Classes, ids and roles that mark an element as no part of the article. They
+#: count as a whole: a class "has-sidebar" says nothing of the kind.
+ASIDE = re.compile(r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social"
                    r"|related|recommend\w*|sidebar|side|aside|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|header|masthead|footer|copyright"
-                   r"|comments?|replies|reply|disqus|login|signup|search|complementary|contentinfo)(?![a-z])", re.I)
+                   r"|comments?|replies|reply|disqus|login|signup|search|complementary|contentinfo)", re.I)
+REPLIES = re.compile(r"comments?|replies|reply|disqus", re.I)
+#: Elements whose id tells of their use. That of others is mostly a link's target.
+BOXES = {"div", "ul", "ol", "table", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "head", "object", "audio", "video", "canvas", "menu"}
 #: Elements that don't end a block of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
@@ -38,14 +43,29 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 
 
 class Element:
-    __slots__ = ("above", "inside", "name", "out", "score", "size", "linked")
+    __slots__ = ("above", "inside", "name", "out", "replies", "score", "size", "linked")
 
-    def __init__(self, name: str, above: Element | None, out: bool):
-        self.name, self.above, self.out = name, above, out
+    def __init__(self, name: str, above: Element | None, out: bool, replies: bool = False):
+        self.name, self.above, self.out, self.replies = name, above, out, replies
         self.inside: list[Element | str] = []
         self.score = self.size = self.linked = 0.0
 
 
+def marks(name: str, attributes: str) -> list[str]:
+    """The classes, ids and roles of an element that mark it as no part of the article."""
+    if not attributes or name in HEADINGS or name in ("html", "body", "article", "main"):
+        return []
+    return [word for kind, value in NAMES.findall(attributes) if kind.lower() != "id" or name in BOXES
+            for word in value.strip("\"'").split() if ASIDE.fullmatch(word)]
+
+
+def opens_part(x: Element | None) -> bool:
+    """Whether a <header> in `x` is that of an article or a section, not the page's."""
+    while x is not None and x.name not in ("article", "main", "section"):
+        x = x.above
+    return x is not None
+
+
 def parse(html: str) -> Element:
     """The tree of a page, with end tags added where the page leaves them out."""
     here = root = Element("", None, False)
@@ -74,8 +94,8 @@ def parse(html: str) -> Element:
             close({"p"}, {"table", "button", "object"})
         if name in ENDS:
             close(*ENDS[name])
-        named = NAMES.findall(m[4]) if m[4] and name not in ("html", "body", "article", "main") else ()
-        x = Element(name, here, here.out or name in LEFT_OUT or any(map(ASIDE.search, named)))
+        words = marks(name, m[4])
+        x = Element(name, here, bool(words) or name in LEFT_OUT and not (name == "header" and opens_part(here)), any(map(REPLIES.fullmatch, words)))
         here.inside.append(x)
         if name not in VOID and not m[4].endswith("/"):
             here = x
@@ -84,6 +104,35 @@ def parse(html: str) -> Element:
     return root
 
 
+def keep_article(root: Element) -> None:
+    """Takes back the marks of elements around the page's article: around its
+    largest <main> or <article>, and around most of its paragraphs. Comments are
+    the article only where nothing else is declared as one."""
+    marked: list[tuple[float, Element]] = []
+    declared: list[tuple[bool, float, int, Element]] = []
+
+    def weigh(x: Element, paragraph: bool, replies: bool) -> float:
+        paragraph, replies, points = x.name == "p" or paragraph and x.name in INLINE, replies or x.replies, 0.0
+        for y in x.inside:
+            if not isinstance(y, str):
+                points += weigh(y, paragraph, replies)
+            elif x.name != "a" and (paragraph or len(y) > 80) and y.strip():
+                # Long texts outside of paragraphs tell only where a page has none.
+                points += (1 + y.count(",") + len(y) / 100) * (1 if paragraph else 1e-6)
+        if x.name in ("article", "main"):
+            declared.append((not replies, points, -len(declared), x))
+        if x.out and not x.replies:
+            marked.append((points, x))
+        return 0.0 if x.replies else points
+
+    total = weigh(root, False, False)
+    for points, x in marked:
+        x.out = points <= total / 2
+    x = max(declared)[3] if declared else None
+    while x is not None:
+        x.out, x = False, x.above
+
+
 def blocks(x: Element) -> list[str]:
     """The element's text, a string for each block, white space as one space."""
     parts: list[str] = []
@@ -106,6 +155,7 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space.
     Empty for a null or empty page and for one without text outside of menus."""
     root, held = parse(html or ""), []
+    keep_article(root)
 
     def weigh(x: Element, link: bool) -> None:
         link, own, commas = link or x.name == "a", 0, 0

@@ -119,6 +119,19 @@ def test_main_text_of_odd_pages(spark):
     assert got == {1: "Head & line First para, with bold, and more. Second one, unclosed.", 2: "", 3: "", 4: "just text", 5: "deep", 6: ""}
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article>{}</article></div>',
+    '<div class="row sidebar-right">{}</div>',
+    '<div class="row sidebar"><article>{}</article></div><div class="related"><article><p>Another one</p></article></div>',
+    '<form><nav>Menu</nav><div class="widget">{}</div></form>',
+    '<article>{}</article><div id="comments"><article><p>Great, great, great, great, great, great, great, great post!</p></article></div>',
+    '<article>{}</article><footer>' + "All rights reserved, " * 50 + "</footer>",
+])
+def test_names_around_an_article_dont_hide_it(page):
+    text = '<h1 class="header">Pills</h1><p>What they do, and why.</p><section id="side-effects"><h2 id="notice">Effects</h2><p>None, so far.</p></section>'
+    assert html_text.main_text(page.format(text)) == "Pills What they do, and why. Effects None, so far."
+
+
 def test_quality_rules_on_held_out_documents(spark, data_root):
     root = f"{data_root}/sf0.01"
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
