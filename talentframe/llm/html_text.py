@@ -3,14 +3,16 @@
 Every paragraph passes points, for its length and its commas, to the elements
 that contain it: all of them to its parent, half to the one above, a third to
 the next. An element's score is discounted by the share of its text that lies
-in links. The best element is kept with those siblings that score nearly as
-well or read like text; menus, forms and the like have no part in it."""
+in links. The best element is kept with the whole <article> or <main> around it;
+where there is none, with all that stands beside it and isn't mostly links.
+Menus, forms and the like have no part in it."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -183,10 +185,29 @@ def main_text(html: str | None) -> str:
         return ""
     worth = lambda x: x.score * (1 - x.linked / x.size) if x.size else 0.0
     best = max(reversed(held), key=worth)
-    around = best.above.inside if best.above else [best]
-    least = max(1.0, worth(best) / 5)
-    kept = [x for x in around if isinstance(x, Element) and not x.out and (x is best or worth(x) >= least or x.name == "p" and x.size > 80 and x.linked < x.size / 4)]
-    return " ".join(t for x in kept for t in blocks(x))
+    part, x = best, best
+    while x is not None:
+        part, x = x if x.name in ("article", "main") else part, x.above
+    if part.name == "main" or part.above is None:
+        return " ".join(blocks(part))
+    least, beside = max(1.0, worth(best) / 5), []
+    # Loose text and what is inline in it are judged as one block.
+    for _, run in groupby(part.above.inside, lambda y: 0 if isinstance(y, str) or y.name in INLINE else id(y)):
+        run = list(run)
+        size = sum(len("".join(y.split())) if isinstance(y, str) else y.size for y in run)
+        linked = sum(y.linked for y in run if isinstance(y, Element))
+        x = run[0] if isinstance(run[0], Element) else None
+        name = x.name if x else ""
+        if x is part:
+            stays = True
+        elif part.name == "article":
+            # Beside an article stand its title, other articles and longer texts, but also a page's small print.
+            stays = linked <= size / 2 and (name == "article" or name in HEADINGS) or x is not None and worth(x) >= least or name not in BOXES and size > 80 and linked < size / 4
+        else:
+            stays = linked <= size / 2 or name in HEADINGS
+        beside += run if stays else []
+    part.above.inside = beside
+    return " ".join(blocks(part.above))
 
 
 def safe_main_text(html: str | None) -> str:

@@ -132,6 +132,23 @@ def test_names_around_an_article_dont_hide_it(page):
     assert html_text.main_text(page.format(text)) == "Pills What they do, and why. Effects None, so far."
 
 
+@pytest.mark.parametrize("page", [
+    "<body><article>{}</article><div>Small print</div></body>",
+    "<main>{}</main><div>Small print</div>",
+    "<article><header>{}</header></article>",
+    '<div><ul><li><a href="/">Home</a><li><a href="/x">More</a></ul>{}<p><a href="/y">Next page</a></p></div>',
+])
+def test_short_blocks_beside_the_text_stay(page):
+    text = ('<h1><a href="/pills">Pills</a></h1><p>In short.</p><div class="body"><p>What they do, and why, and when, and how.</p><p>Then, at last, more.</p></div>'
+            "<ul><li>One</li></ul><blockquote>Said <b>so</b>mebody</blockquote><table><tr><td>1<td>2</table>Loose <i>end</i>s")
+    assert html_text.main_text(page.format(text)) == (
+        "Pills In short. What they do, and why, and when, and how. Then, at last, more. One Said somebody 1 2 Loose ends")
+
+
+def test_articles_side_by_side_stay():
+    assert html_text.main_text("<h1>News</h1><article><p>One, two, three, four, five, six.</p></article><article><p>Seven.</p></article>") == "News One, two, three, four, five, six. Seven."
+
+
 def test_quality_rules_on_held_out_documents(spark, data_root):
     root = f"{data_root}/sf0.01"
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
