@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import itertools
 import math
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -81,6 +83,28 @@ def test_shards_are_even_and_gapless(spark, tmp_path):
     assert written == 6 and spark.read.parquet(str(tmp_path / "new")).count() == 5000
 
 
+def test_documents_are_written_to_their_new_shards(spark, scratch, monkeypatch):
+    texts = [(None if i % 50 == 0 else i - i % 7 % 2, None if i == 3 else f"t{i} " * (i % 90)) for i in range(3000)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    paths, plain = [], reshard.fresh_dir
+    monkeypatch.setattr(reshard, "fresh_dir", lambda *a: paths.append(plain(*a)) or paths[-1])
+    got = reshard.document_shards(spark, scratch, 4, 6).collect()
+    crc = lambda t: zlib.crc32((t or "").encode())
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == Counter((i, len(t or "") + 8, crc(t)) for i, t in texts)
+    assert Counter((r.doc_id, crc(r.text), r.shard) for r in spark.read.parquet(*paths).collect()) == Counter((r.doc_id, r.text_crc32, r.shard) for r in got)
+    by = {s: [r for r in got if r.shard == s] for s in range(6)}
+    sizes = [sum(r.size for r in rows) for rows in by.values()]
+    assert max(sizes) - min(sizes) < 1500 and all(sorted(r.slot for r in rows) == list(range(len(rows))) for rows in by.values())
+
+
+def test_shards_that_keep_their_documents_are_not_rewritten(spark, scratch):
+    rows = spark.createDataFrame([(i, 10, i % 3) for i in range(300)] + [(300 + i, 10, 0) for i in range(40)], "doc_id long, size long, old_shard int")
+    placed = reshard.place(rows, 3, Steps(spark)).withColumn("shard", F.when(F.col("old_shard") == 2, 2).otherwise(F.least("shard", F.lit(1))))
+    assert {r.shard for r in reshard.rewrite_affected(rows, placed, f"{scratch}/new").collect()} == {0, 1}
+    new = spark.read.parquet(f"{scratch}/new")
+    assert new.count() == 240 and new.exceptAll(placed.select(new.columns)).count() == 0
+
+
 def test_targets_and_quotas_add_up():
     assert mixing.targets([10, 100, 0], [5, 2, 1]) == [30.0, 80.0, 0.0]
     assert mixing.targets([], []) == []
