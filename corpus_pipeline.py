@@ -25,10 +25,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, by
-    five-word shingles. Those without an id stay."""
-    groups = near_duplicates.near_duplicate_groups(docs, Steps(spark))
+    five-word shingles, and one of several equal rows. Those without an id stay."""
+    steps = Steps(spark)
+    groups = near_duplicates.near_duplicate_groups(docs, steps)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Stored, so that Spark knows how few they mostly are.
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = steps.keep(repeated.join(copies, "doc_id", "left_anti"), "repeated-ids")
+    single = docs.join(copies.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

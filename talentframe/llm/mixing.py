@@ -81,16 +81,19 @@ def mix(docs: DataFrame, steps: Steps, **how) -> DataFrame:
     in a random order within each shard. The one document of a source that its
     last round cuts short holds its first words, joined by one space.
 
-    Every row has its own doc_id or repeats another row whole. Documents without
-    words aren't taken."""
-    plan = mix_plan(steps.keep(docs.select("doc_id", "source", word_count().alias("size")), "word-counts"), steps, **how)
-    copies = steps.keep(plan.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.posexplode("shards").alias("_copy", "_shard")), "mix-copies")
+    Each row counts as a document of its own, also where its doc_id is null or
+    repeats. Documents without words aren't taken."""
+    columns = docs.columns
+    # Stored, so that a row has the same key whenever it is read.
+    docs = steps.keep(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
+    plan = mix_plan(steps.keep(docs.select("_row", "source", word_count().alias("size")), "word-counts"), steps, id="_row", **how)
+    copies = steps.keep(plan.where("taken > 0").select(F.col("_row").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.posexplode("shards").alias("_copy", "_shard")), "mix-copies")
     words = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
     text = F.when(words == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.lit(1), words.cast("int")), " "))
-    rows = docs.join(copies, F.col("doc_id") == F.col("_id"))
-    order = F.xxhash64("doc_id", "_copy", F.lit(how.get("seed", 11)))
+    rows = docs.join(copies, F.col("_row") == F.col("_id"))
+    order = F.xxhash64("_row", "_copy", F.lit(how.get("seed", 11)))
     rows = rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else rows.withColumn("text", text)
-    return rows.repartition("_shard", F.pmod(order, F.lit(8))).sortWithinPartitions("_shard", order).select(docs.columns)
+    return rows.repartition("_shard", F.pmod(order, F.lit(8))).sortWithinPartitions("_shard", order).select(columns)
 
 
 def mixed_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from talentframe.llm import mixing, nearest, reshard, vector_groups
 from talentframe.llm.common import Steps
 from talentframe.llm.components import components
@@ -124,3 +125,13 @@ def test_mix_takes_what_its_targets_say(spark):
     docs = docs.withColumns({"size": F.lit("clash"), "taken": F.lit("clash")})
     mixed = mixing.mix(docs, Steps(spark), blocks=64)
     assert mixed.columns == docs.columns and mixed.agg(F.sum(mixing.word_count())).first()[0] == sum(r.taken for r in plan)
+
+
+def test_rows_without_an_id_are_mixed_and_equal_rows_count_once(spark):
+    rows = [(None, f"none {i}", "a") for i in range(5)] + [(1, "same row", "a")] * 4 + [(2, "one text", "a"), (2, "another one", "a"), (3, "last", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(str, once.collect())) == sorted(map(str, docs.distinct().collect()))
+    # The only source gives each of its rows once.
+    mixed = mixing.mix(docs, Steps(spark), shards=2, blocks=8)
+    assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
