@@ -102,9 +102,10 @@ def grow(x: np.ndarray, y: np.ndarray, tried: np.ndarray, depth: int, rule: tupl
 def fit(x: np.ndarray, y: np.ndarray, trees: int = 24, depth: int = 3, penalty: float = 1e-3, steps: int = 400) -> RuleModel:
     """Fits trees to what the trees before them leave unexplained, then the
     lasso logistic weights of their rules by accelerated proximal gradient."""
+    # Without rules: the share of good ones, drawn towards a half.
+    share = RuleModel([], [], float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1))))
     if not len(y) or y.min() == y.max():
-        n = len(y) + 2  # all alike: their share, drawn towards a half
-        return RuleModel([], [], float(np.log((y.sum() + 1) / (n - y.sum() - 1))))
+        return share
     rng, found, margin = np.random.default_rng(7), {}, np.zeros(len(y))
     for _ in range(trees):
         tried = rng.choice(x.shape[1], 6, replace=False)
@@ -116,6 +117,8 @@ def fit(x: np.ndarray, y: np.ndarray, trees: int = 24, depth: int = 3, penalty:
             if not any(r[:len(rule)] == rule and len(r) > len(rule) for r in rules) and (at := holds(x, rule)).any():
                 margin[at] += 2 * rest[at].mean()
     rules = list(found)
+    if not rules:  # too few labels, or texts that don't differ
+        return share
     held = np.column_stack([holds(x, r) for r in rules]).astype(float)
     step = 4 / (np.linalg.norm(np.column_stack([held, np.ones(len(y))]), 2) ** 2 / len(y))
     w, b, at_w, at_b, t = np.zeros(len(rules)), 0.0, np.zeros(len(rules)), 0.0, 1.0

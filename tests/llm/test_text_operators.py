@@ -149,6 +149,13 @@ def test_articles_side_by_side_stay():
     assert html_text.main_text("<h1>News</h1><article><p>One, two, three, four, five, six.</p></article><article><p>Seven.</p></article>") == "News One, two, three, four, five, six. Seven."
 
 
+def test_few_labels_give_every_document_a_score(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    scores = [r.score for r in quality.score_quality(docs, labels).collect()]
+    assert len(scores) == 30 and len(set(scores)) == 1 and 0.2 < scores[0] < 0.8
+
+
 def test_quality_rules_on_held_out_documents(spark, data_root):
     root = f"{data_root}/sf0.01"
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
