@@ -26,8 +26,8 @@ def _made_up_holdings(rng, people=25):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_subset_holders_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,leaf", [(1, 32), (2, 1), (3, 3)])
+def test_subset_holders_match_brute_force(spark, seed, leaf):
     rng = random.Random(seed)
     rows = _made_up_holdings(rng)
     owners = [f"P{p}" for p in range(25)]
@@ -35,14 +35,14 @@ def test_subset_holders_match_brute_force(spark, seed):
     got = subset_holders(
         spark.createDataFrame([(o,) for o in owners], "per_id string"),
         spark.createDataFrame(rows, "per_id string, ks_code string"),
-        spark.createDataFrame([(list(t),) for t in needed], "T array<string>"), "per_id", "ks_code")
+        spark.createDataFrame([(list(t),) for t in needed], "T array<string>"), "per_id", "ks_code", leaf)
     held = {o: {k for p, k in rows if p == o and k is not None} for o in owners}
     want = {(o, t) for o in owners for t in needed if set(t) <= held[o]}
     assert {(r["per_id"], tuple(r["T"])) for r in got.collect()} == want
     counts = subset_counts(
         spark.createDataFrame([(o,) for o in owners], "per_id string"),
         spark.createDataFrame(rows, "per_id string, ks_code string"),
-        spark.createDataFrame([(list(t),) for t in needed], "T array<string>"), "per_id", "ks_code")
+        spark.createDataFrame([(list(t),) for t in needed], "T array<string>"), "per_id", "ks_code", leaf)
     want_counts = {}
     for o, t in want:
         if t:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -235,8 +237,9 @@ def test_stream_goes_on_after_compaction_merge_and_lost_checkpoint(spark, scratc
 
 
 def test_stream_jobs_read_tables_of_several_files_and_empty_ones(spark, data_root, scratch):
-    import shutil
-    shutil.copytree(f"{data_root}/sf0.001", f"{scratch}/split", ignore=shutil.ignore_patterns("works.parquet"))
+    # Only the file's content: the data folder may be read-only.
+    os.mkdir(f"{scratch}/split")
+    shutil.copyfile(f"{data_root}/sf0.001/job_position.parquet", f"{scratch}/split/job_position.parquet")
     works = Tables.read(spark, f"{data_root}/sf0.001").works
     works.repartition(3).write.parquet(f"{scratch}/split/works.parquet")
     for job in (works_stream.works_stream_merge_job, works_stream.company_headcount_stream_job):
