@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from talentframe.functions.pay import annual_pay
 from talentframe.operators.covers import course_catalogue, smallest_covers, spread_members
 from talentframe.operators.extremes import extreme_rows
+from talentframe.operators.numbering import numbered
 from talentframe.plans.lookups import (
     ANNUAL_PAY_SQL, MOST_HELD_POSITION_SQL, MOST_SKILLED_PERSON_SQL, most_held_position,
     most_skilled_person,
@@ -156,17 +157,17 @@ def course_sets(t: Tables, pos_code: str, per_id: str, store: str | None = None)
 
     No rows when the gap is empty, when one course closes it, or when three
     cannot. Codes ascend within a row; the cost is NULL if any price is. When
-    `store` is given, the candidate sets are written there first, each with a
-    unique set id (its member codes joined by '+'), and the result is read
-    back from that table.
+    `store` is given, the candidate sets are written there first, with set ids
+    1, 2, 3 and so on by size and member codes, and the result is read back from
+    that table.
     """
     target = skill_gap(t, pos_code, per_id).agg(F.array_sort(F.collect_set("ks_code")).alias("target"))
     covers = smallest_covers(target.withColumn("_t", F.lit(1)), ["_t"],
                              course_catalogue(t.teaches, t.course))
-    sets = covers.where(F.col("size") >= 2).withColumn("set_id", F.array_join("members", "+"))
+    sets = covers.where(F.col("size") >= 2).select("size", "members", "total_cost")
     if store is not None:
-        sets.select("set_id", "size", "members", "total_cost").write.mode("errorifexists").parquet(store)
-        sets = t.spark.read.parquet(store).withColumn("_t", F.lit(1))
+        numbered(sets, "set_id", "size", "members").write.mode("errorifexists").parquet(store)
+        sets = t.spark.read.parquet(store)
     return (spread_members(sets, []).orderBy(F.col("total_cost").asc_nulls_last()))
 
 
