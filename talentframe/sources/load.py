@@ -13,6 +13,7 @@ table and never delete anything.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -227,6 +228,8 @@ def append_employer_batch(batch: Tables, stored: dict[str, str], job_category: D
                 (F.col("ks_code") if name == "requires" else F.lit(None).cast("string")).alias("ks_code"), "reason",
                 F.to_json(F.struct(*[c for c in df.columns if c != "reason"])).alias("row"))
         for name, df in checked.items()])
+    # A folder of its own, so that the batch can be run again after a stop.
+    rejects_path = f"{rejects_path}/{uuid.uuid4().hex}"
     rejected.write.parquet(rejects_path)
     for name, df in checked.items():
         df.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(stored[name])

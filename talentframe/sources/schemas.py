@@ -136,3 +136,21 @@ LIMITS: dict[str, dict[str, int | tuple[str, int]]] = {
     "course": {"c_code": 4, "title": 50, "description": 150, "status": 7, "price": ("digits", 3)},
     "teaches": {"c_code": 4, "ks_code": 20},
 }
+
+# Keys of all tables, the catalogues' included.
+ALL_KEYS: dict[str, tuple[str, ...]] = KEYS | {
+    "skill_category": ("cc_code", "func_code"),
+    "core_skill": ("job_cate", "cc_code", "func_code"),
+    "prerequisite": ("c_code", "required_code"),
+    "section": ("c_code", "sec_no"),
+}
+
+# References of all tables: child table and columns, parent table and columns.
+# prerequisite.required_code is none, as it also says that nothing is required.
+REFERENCES: tuple[tuple[str, tuple[str, ...], str, tuple[str, ...]], ...] = (
+    *((child, (column,), parent, (key,)) for child, column, parent, key in FOREIGN_KEYS),
+    ("core_skill", ("job_cate",), "job_category", ("job_cate",)),
+    ("core_skill", ("cc_code", "func_code"), "skill_category", ("cc_code", "func_code")),
+    ("prerequisite", ("c_code",), "course", ("c_code",)),
+    ("section", ("c_code",), "course", ("c_code",)),
+)
