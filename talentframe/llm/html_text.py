@@ -10,6 +10,7 @@ Menus, forms and the like have no part in it."""
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import groupby
@@ -21,15 +22,20 @@ from pyspark.sql import types as T
 
 from talentframe.llm.common import slices
 
-#: A comment, a declaration, an element whose content is no markup, or a tag.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|title|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-                    r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S | re.I)
+TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
+STOP = re.compile(r"""[>"']""")
+#: Elements whose content is no text of the page.
+OPAQUE = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math")}
 NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Classes, ids and roles that mark an element as no part of the article. They
-#: count as a whole: a class "has-sidebar" says nothing of the kind.
-ASIDE = re.compile(r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social"
-                   r"|related|recommend\w*|sidebar|side|aside|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|header|masthead|footer|copyright"
-                   r"|comments?|replies|reply|disqus|login|signup|search|complementary|contentinfo)", re.I)
+PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Classes, ids and roles that mark an element as no part of the article, whole or
+#: as a part of a name, such as "site-footer".
+ASIDE = re.compile(r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|related|sidebar"
+                   r"|menu|nav|navbar|navigation|breadcrumbs?|pagination|masthead|footer|copyright|comments?|disqus|signup)", re.I)
+#: Those that do so only as the whole name.
+ALONE = re.compile(r"(?:notice|social|recommend\w*|side|aside|widget|pager|header|replies|reply|login|search|complementary|contentinfo)", re.I)
+#: Parts of names that tell of a layout or a state, as in "has-sidebar" or "comments-open".
+STATES = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
 REPLIES = re.compile(r"comments?|replies|reply|disqus", re.I)
 #: Elements whose id tells of their use. That of others is mostly a link's target.
 BOXES = {"div", "ul", "ol", "table", "td"}
@@ -45,91 +51,139 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 
 
 class Element:
-    __slots__ = ("above", "inside", "name", "out", "replies", "score", "size", "linked")
+    """`part` says whether it stands in an article or a section, and `block` is the
+    nearest element around its text that isn't inline."""
 
-    def __init__(self, name: str, above: Element | None, out: bool, replies: bool = False):
+    __slots__ = ("above", "inside", "name", "out", "replies", "score", "size", "linked", "part", "block", "link", "paragraph", "commented", "points")
+
+    def __init__(self, name: str, above: Element | None, out: bool = False, replies: bool = False):
         self.name, self.above, self.out, self.replies = name, above, out, replies
         self.inside: list[Element | str] = []
-        self.score = self.size = self.linked = 0.0
+        self.score = self.size = self.linked = self.points = 0.0
+        inline = name in INLINE
+        self.block: Element = above.block if above and inline else self
+        self.part: bool = name in ("article", "main", "section") or above is not None and above.part
+        self.link: bool = name == "a" or above is not None and above.link
+        self.paragraph: bool = name == "p" or inline and above is not None and above.paragraph
+        self.commented: bool = replies or above is not None and above.commented
 
 
 def marks(name: str, attributes: str) -> list[str]:
-    """The classes, ids and roles of an element that mark it as no part of the article."""
+    """What in the classes, ids and roles of an element marks it as no part of the article."""
     if not attributes or name in HEADINGS or name in ("html", "body", "article", "main"):
         return []
-    return [word for kind, value in NAMES.findall(attributes) if kind.lower() != "id" or name in BOXES
-            for word in value.strip("\"'").split() if ASIDE.fullmatch(word)]
-
-
-def opens_part(x: Element | None) -> bool:
-    """Whether a <header> in `x` is that of an article or a section, not the page's."""
-    while x is not None and x.name not in ("article", "main", "section"):
-        x = x.above
-    return x is not None
+    found: list[str] = []
+    for kind, value in NAMES.findall(attributes):
+        if kind.lower() != "id" or name in BOXES:
+            for word in value.strip("\"'").split():
+                parts = PARTS.findall(word)
+                if ALONE.fullmatch(word) or ASIDE.fullmatch(word):
+                    found.append(word)
+                elif not STATES.intersection(map(str.lower, parts)):
+                    found += filter(ASIDE.fullmatch, parts)
+    return found
+
+
+def tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """The page's markup, from front to back: (start, end, "/" of an end tag, name,
+    attributes), the name empty for comments and the like. Each character is
+    looked at a few times at most, whatever is left unclosed."""
+    at, last, quoted = html.find("<"), html.rfind(">"), True
+    while 0 <= at:
+        if html.startswith("<!--", at):
+            end = html.find("-->", at)
+            end = end + 3 if end >= 0 else len(html)
+            yield at, end, "", "", ""
+        elif at > last:
+            return
+        elif html[at + 1] in "!?":
+            end = html.find(">", at) + 1
+            yield at, end, "", "", ""
+        elif m := TAG.match(html, at):
+            end, name = m.end(), m[2].lower()
+            while quoted and (stop := STOP.search(html, end)) and stop[0] != ">":
+                end = html.find(stop[0], stop.end()) + 1
+                # A quote without an end: from here on, quotes count as any other sign.
+                quoted = end > 0
+            if not quoted or not stop:
+                quoted, end = False, m.end()
+            end = html.find(">", end) + 1
+            attributes = html[m.end():end - 1]
+            if name in OPAQUE and not m[1]:
+                close = None if attributes.endswith("/") and name in ("svg", "math") else OPAQUE[name].search(html, end)
+                end, name = close.end() if close else end if attributes.endswith("/") and name in ("svg", "math") else len(html), ""
+            yield at, end, m[1], name, attributes
+        else:
+            end = at + 1
+        at = html.find("<", end)
 
 
 def parse(html: str) -> Element:
     """The tree of a page, with end tags added where the page leaves them out."""
-    here = root = Element("", None, False)
-    at = 0
+    path, depths, at = [Element("", None)], defaultdict(list), 0
 
     def close(names: set[str], within: set[str] | frozenset[str] = frozenset()) -> None:
-        nonlocal here
-        x: Element | None = here
-        while x is not None and x.above is not None and x.name not in within:
-            if x.name in names:
-                here = x.above
-                return
-            x = x.above
-
-    for m in MARKUP.finditer(html):
-        if m.start() > at:
-            here.inside.append(html[at:m.start()])
-        at, name = m.end(), (m[3] or "").lower()
+        """Ends the innermost open element of `names`, unless one of `within` is inside."""
+        inner = lambda some: max((depths[n][-1] for n in some if depths[n]), default=0)
+        depth = inner(names)
+        if depth > inner(within):
+            for x in path[depth:]:
+                depths[x.name].pop()
+            del path[depth:]
+
+    for start, end, closing, name, attributes in tags(html):
+        if start > at:
+            path[-1].inside.append(html[at:start])
+        at = end
         if not name:
             continue
-        if m[2]:
-            if name == "p" or name not in VOID:
+        if closing:
+            if name not in VOID:
                 close({name}, frozenset() if name not in INLINE else {"p", "div", "article", "section", "li", "td", "body"})
             continue
         if name not in INLINE and name not in VOID or name == "hr":
             close({"p"}, {"table", "button", "object"})
         if name in ENDS:
             close(*ENDS[name])
-        words = marks(name, m[4])
-        x = Element(name, here, bool(words) or name in LEFT_OUT and not (name == "header" and opens_part(here)), any(map(REPLIES.fullmatch, words)))
+        words, here = marks(name, attributes), path[-1]
+        x = Element(name, here, bool(words) or name in LEFT_OUT and not (name == "header" and here.part), any(map(REPLIES.fullmatch, words)))
         here.inside.append(x)
-        if name not in VOID and not m[4].endswith("/"):
-            here = x
+        if name not in VOID and not attributes.endswith("/"):
+            depths[name].append(len(path))
+            path.append(x)
     if at < len(html):
-        here.inside.append(html[at:])
-    return root
+        path[-1].inside.append(html[at:])
+    return path[0]
+
+
+def elements(root: Element, all_: bool = True) -> list[Element]:
+    """The element and those in it, outer before inner and last before first. Without
+    `all_`, those left out are skipped with all that they hold."""
+    found, open_ = [], [root]
+    while open_:
+        found.append(x := open_.pop())
+        open_ += [y for y in x.inside if not isinstance(y, str) and (all_ or not y.out)]
+    return found
 
 
 def keep_article(root: Element) -> None:
     """Takes back the marks of elements around the page's article: around its
     largest <main> or <article>, and around most of its paragraphs. Comments are
     the article only where nothing else is declared as one."""
-    marked: list[tuple[float, Element]] = []
     declared: list[tuple[bool, float, int, Element]] = []
-
-    def weigh(x: Element, paragraph: bool, replies: bool) -> float:
-        paragraph, replies, points = x.name == "p" or paragraph and x.name in INLINE, replies or x.replies, 0.0
+    every = elements(root)
+    for x in reversed(every):
         for y in x.inside:
-            if not isinstance(y, str):
-                points += weigh(y, paragraph, replies)
-            elif x.name != "a" and (paragraph or len(y) > 80) and y.strip():
+            if isinstance(y, str) and x.name != "a" and (x.paragraph or len(y) > 80) and y.strip():
                 # Long texts outside of paragraphs tell only where a page has none.
-                points += (1 + y.count(",") + len(y) / 100) * (1 if paragraph else 1e-6)
+                x.points += (1 + y.count(",") + len(y) / 100) * (1 if x.paragraph else 1e-6)
         if x.name in ("article", "main"):
-            declared.append((not replies, points, -len(declared), x))
+            declared.append((not x.commented, x.points, -len(declared), x))
+        if x.above and not x.replies:
+            x.above.points += x.points
+    for x in every:
         if x.out and not x.replies:
-            marked.append((points, x))
-        return 0.0 if x.replies else points
-
-    total = weigh(root, False, False)
-    for points, x in marked:
-        x.out = points <= total / 2
+            x.out = x.points <= root.points / 2
     x = max(declared)[3] if declared else None
     while x is not None:
         x.out, x = False, x.above
@@ -138,53 +192,42 @@ def keep_article(root: Element) -> None:
 def blocks(x: Element) -> list[str]:
     """The element's text, a string for each block, white space as one space."""
     parts: list[str] = []
-
-    def gather(x: Element) -> None:
-        if x.out:
-            return
-        if x.name not in INLINE:
+    open_: list[Element | str | None] = [x]
+    while open_:
+        y = open_.pop()
+        if y is None:
             parts.append("\0")
-        for y in x.inside:
-            parts.append(unescape(y).replace("\0", "�")) if isinstance(y, str) else gather(y)
-        if x.name not in INLINE:
-            parts.append("\0")
-
-    gather(x)
+        elif isinstance(y, str):
+            parts.append(unescape(y).replace("\0", "�"))
+        elif not y.out:
+            around = [None] if y.name not in INLINE else []
+            open_ += [*around, *reversed(y.inside), *around]
     return [t for b in "".join(parts).split("\0") if (t := " ".join(b.split()))]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space.
     Empty for a null or empty page and for one without text outside of menus."""
-    root, held = parse(html or ""), []
+    root = parse(html or "")
     keep_article(root)
-
-    def weigh(x: Element, link: bool) -> None:
-        link, own, commas = link or x.name == "a", 0, 0
+    held = elements(root, False)
+    for x in reversed(held):
+        own = commas = 0
         for y in x.inside:
             if isinstance(y, str):
-                n = len(y) - y.count(" ") if y.strip() else 0
-                own, commas = own + n, commas + y.count(",")
-                x.linked += n * link
-            elif not y.out:
-                weigh(y, link)
-                x.size, x.linked = x.size + y.size, x.linked + y.linked
-        x.size += own
-        if own and not link:
-            block = x
-            while block.name in INLINE and block.above:
-                block = block.above
-            up, share = block.above or block, 1
+                own, commas = own + (len(y) - y.count(" ") if y.strip() else 0), commas + y.count(",")
+        x.size, x.linked = x.size + own, x.linked + own * x.link
+        if x.above and x is not root:
+            x.above.size, x.above.linked = x.above.size + x.size, x.above.linked + x.linked
+        if own and not x.link:
+            up, share = x.block.above or x.block, 1
             while up and share <= 3:
                 up.score += (1 + commas + own / 100) / share
                 up, share = up.above, share + 1
-        held.append(x)
-
-    weigh(root, False)
     if not root.size:
         return ""
     worth = lambda x: x.score * (1 - x.linked / x.size) if x.size else 0.0
-    best = max(reversed(held), key=worth)
+    best = max(held, key=worth)
     part, x = best, best
     while x is not None:
         part, x = x if x.name in ("article", "main") else part, x.above
@@ -210,15 +253,6 @@ def main_text(html: str | None) -> str:
     return " ".join(blocks(part.above))
 
 
-def safe_main_text(html: str | None) -> str:
-    """As `main_text`. Pages nested too deeply to be a text's layout are read
-    without their tree: all text outside of markup."""
-    try:
-        return main_text(html)
-    except RecursionError:
-        return " ".join(unescape(MARKUP.sub(" ", html or "")).split())
-
-
 def extract_pages(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """Adds `text`, the main text of the whole page, to every row of `pages`,
     in place of a column of that name."""
@@ -227,7 +261,7 @@ def extract_pages(pages: DataFrame, html: str = "html", text: str = "text") -> D
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = pa.array(map(safe_main_text, batch.column(at).to_pylist()), pa.string())
+            found = pa.array(map(main_text, batch.column(at).to_pylist()), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=schema.names)
 
     return pages.mapInArrow(extract, schema)

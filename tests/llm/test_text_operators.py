@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,26 @@ def test_short_blocks_beside_the_text_stay(page):
         "Pills In short. What they do, and why, and when, and how. Then, at last, more. One Said somebody 1 2 Loose ends")
 
 
+@pytest.mark.parametrize("name", ["social-share", "cookie-notice", "site-footer", "ad-banner", "newsletter-signup", "top-nav", "comment-list", "siteFooter", "footer_links"])
+def test_parts_of_names_mark_what_is_no_article(name):
+    page = f'<div class="post comments-open has-sidebar"><div class="entry-header"><h1>Pills</h1></div><p>What they do, and why.</p><p>And how.</p></div><div class="{name}"><p>Buy now</p></div>'
+    assert html_text.main_text(f"<body>{page}</body>") == "Pills What they do, and why. And how."
+
+
+@pytest.mark.parametrize("page,text", [
+    ("a <b " * 20_000, "a <b " * 19_999 + "a <b"),
+    ("<a title=\"x' " * 8_000 + ">end", "end"),
+    ("<div>" * 30_000 + "<nav>menu</nav>text", "text"),
+    ("<b>x" * 30_000, "x" * 30_000),
+    ("<p><header>" * 10_000 + "</div>" * 10_000 + "<!-- <p>" * 10_000, ""),
+    ("<li><table>" * 10_000 + "text", "text"),
+])
+def test_broken_and_deep_pages_take_little_time(page, text):
+    start = time.process_time()
+    assert html_text.main_text(page) == text
+    assert time.process_time() - start < 3
+
+
 def test_articles_side_by_side_stay():
     assert html_text.main_text("<h1>News</h1><article><p>One, two, three, four, five, six.</p></article><article><p>Seven.</p></article>") == "News One, two, three, four, five, six. Seven."
 
