@@ -53,7 +53,7 @@ class HashArrays:
         return found
 
 
-def write_arrays(table: DataFrame, name: str, part: int = 1 << 22) -> HashArrays:
+def write_arrays(table: DataFrame, name: str, part: int = 1 << 20) -> HashArrays:
     """Stores a table of `key`, a long that is a hash, and columns of numbers. Each
     part is about `part` rows, sorted in a task of its own. A repeated task
     writes the same files again, each in one move."""

@@ -50,8 +50,9 @@ def mix_plan(docs: DataFrame, steps: Steps, shards: int = 16, blocks: int = 8192
              size: str = "size") -> DataFrame:
     """Adds `source_size`, `target` (of the document's source), `taken`, the words
     that the mix takes of the document, repeats counted, and `shards`, the shard
-    of each copy. A source goes round its documents as often as its target asks;
-    the last round ends within a document, which gives its first words only.
+    of each copy. A source goes round its documents as often as its target asks.
+    Documents are taken whole: the one in which the last round ends is taken if at
+    least half of it lies before that end, so that the source comes nearest to its target.
 
     Sources weigh 5, 2, 1, repeating, by code point, null last. The driver sees
     one total for each source, and deals out about `blocks` blocks."""
@@ -70,16 +71,15 @@ def mix_plan(docs: DataFrame, steps: Steps, shards: int = 16, blocks: int = 8192
     # The table holds the sources, and about `blocks` numbers in all.
     placed = placed.join(F.broadcast(table), F.col(source).eqNullSafe(F.col("_source")))
     # The places where the copies of a document start in its source's rounds, as far as the mix takes them.
-    starts = F.filter(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: i * F.col("source_size") + F.col("_before")), lambda at: at < F.col("_take"))
-    taken = F.aggregate(starts, F.lit(0).cast("long"), lambda sum, at: sum + F.least(F.col(size), F.col("_take") - at))
+    starts = F.filter(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: i * F.col("source_size") + F.col("_before")), lambda at: 2 * at + F.col(size) <= 2 * F.col("_take"))
+    taken = F.when(F.col(size) > 0, F.size(starts) * F.col(size)).otherwise(0).cast("long")
     return placed.select(*docs.columns, "source_size", "target", taken.alias("taken"),
                          F.when(F.col(size) > 0, F.transform(starts, lambda at: F.get("_dealt", F.floor(at / width).cast("int")))).otherwise(F.array().cast("array<int>")).alias("shards"))
 
 
 def mix(docs: DataFrame, steps: Steps, **how) -> DataFrame:
     """The documents of the mix with all their columns: a row for each copy taken,
-    in a random order within each shard. The one document of a source that its
-    last round cuts short holds its first words, joined by one space.
+    in a random order within each shard.
 
     Each row counts as a document of its own, also where its doc_id is null or
     repeats. Documents without words aren't taken."""
@@ -87,12 +87,9 @@ def mix(docs: DataFrame, steps: Steps, **how) -> DataFrame:
     # Stored, so that a row has the same key whenever it is read.
     docs = steps.keep(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
     plan = mix_plan(steps.keep(docs.select("_row", "source", word_count().alias("size")), "word-counts"), steps, id="_row", **how)
-    copies = steps.keep(plan.where("taken > 0").select(F.col("_row").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.posexplode("shards").alias("_copy", "_shard")), "mix-copies")
-    words = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
-    text = F.when(words == F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.lit(1), words.cast("int")), " "))
+    copies = steps.keep(plan.where("taken > 0").select(F.col("_row").alias("_id"), F.posexplode("shards").alias("_copy", "_shard")), "mix-copies")
     rows = docs.join(copies, F.col("_row") == F.col("_id"))
     order = F.xxhash64("_row", "_copy", F.lit(how.get("seed", 11)))
-    rows = rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else rows.withColumn("text", text)
     return rows.repartition("_shard", F.pmod(order, F.lit(8))).sortWithinPartitions("_shard", order).select(columns)
 
 

@@ -96,5 +96,5 @@ def documents_without_repeats(spark: SparkSession, path: str) -> DataFrame:
     document, and a digest of the others."""
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
     space = r"[\x20\x09-\x0D]+"
-    kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), f"^{space}|{space}$", ""), space, " ")
+    kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), rf"^{space}|{space}\z", ""), space, " ")
     return remove_repeats(docs, Steps(spark)).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
