@@ -16,7 +16,6 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +23,7 @@ from talentframe.operators.spells import SPELL_COLUMNS, latest_versions
 from talentframe.plans.lookups import SPELLS_CTE
 from talentframe.session import fresh_dir, materialize
 from talentframe.sources.schemas import FOREIGN_KEYS, KEYS, LIMITS, NOT_NULL, SCHEMAS, TABLE_NAMES
-from talentframe.sources.store import (
-    bucket_paths, commit_version, compact_buckets, mark_full, read_buckets, read_latest,
-)
+from talentframe.sources.store import commit_version, read_latest
 from talentframe.sources.tables import Tables
 from talentframe.sources.validate import distinct_skill_holdings, too_long
 
@@ -236,58 +233,30 @@ def append_employer_batch(batch: Tables, stored: dict[str, str], job_category: D
     return spark.read.schema(rejected.schema).parquet(rejects_path).select("table", "code", "ks_code", "reason").distinct()
 
 
-SPELL_BUCKETS = 64
+def append_spells(records: DataFrame, table: str) -> None:
+    """Add works records to the spell table, a Parquet folder. Nothing stored is
+    touched, so the cost is that of the records, however large the table is."""
+    keyed = records.where(F.col("per_id").isNotNull() & F.col("pos_code").isNotNull())
+    keyed.select(*SPELL_COLUMNS).write.mode("append").parquet(table)
 
 
-def spell_bucket(buckets: int = SPELL_BUCKETS) -> F.Column:
-    """Bucket of a spell in the stored spell table: a hash of the person, so
-    all spells of one person share a bucket (and a spell key never moves)."""
-    return F.pmod(F.xxhash64("per_id"), F.lit(buckets)).cast("int")
+def read_spells(spark: SparkSession, table: str) -> DataFrame:
+    """The spell table: of all records added for a person and a position, the latest."""
+    return latest_versions(spark.read.schema(SCHEMAS["works"]).parquet(table))
 
 
-def read_spells(spark: SparkSession, table_root: str, buckets: set[int] | None = None) -> DataFrame | None:
-    """The current spell table stored at `table_root` (some buckets only, if given)."""
-    return read_buckets(spark, table_root, SCHEMAS["works"], buckets)
+def merge_spells(records: DataFrame, table: str) -> DataFrame:
+    """Upsert works records into the spell table and return the whole table.
+    Merging in any order, or merging a batch twice, gives the same table; so a
+    merge that was stopped is simply run again."""
+    append_spells(records, table)
+    return read_spells(records.sparkSession, table)
 
 
-def upsert_spells(records: DataFrame, table_root: str, buckets: int = SPELL_BUCKETS) -> set[int]:
-    """Upsert works records into the spell table at `table_root`, keeping each
-    (per_id, pos_code)'s latest recorded version, and return the buckets
-    rewritten.
-
-    The table is hashed by person into `buckets` buckets, and an upsert
-    rewrites only the buckets its records fall in, as a new version; so a
-    batch for few people costs their buckets, not the table. The set of touched
-    buckets, at most `buckets` numbers, is the only thing brought to the driver.
-    """
-    spark = records.sparkSession
-    incoming = (records.where(F.col("per_id").isNotNull() & F.col("pos_code").isNotNull())
-                .select(*SPELL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
-    touched = {r[0] for r in incoming.select(spell_bucket(buckets).alias("b")).distinct().collect()}
-    stored = read_spells(spark, table_root, touched)
-    union = incoming if stored is None else incoming.unionByName(stored.select(*SPELL_COLUMNS))
-    if touched:
-        path = commit_version(latest_versions(union).withColumn("bucket", spell_bucket(buckets)),
-                              table_root, partition_by="bucket")
-        if not bucket_paths(spark, table_root).keys() - touched:
-            mark_full(spark, path)
-    incoming.unpersist()
-    return touched
-
-
-def compact_spells(spark: SparkSession, table_root: str, buckets: int = SPELL_BUCKETS) -> str | None:
-    """Rewrite the spell table as one full version; later reads stop there."""
-    return compact_buckets(spark, table_root, SCHEMAS["works"], "bucket", spell_bucket(buckets))
-
-
-def merge_spells(records: DataFrame, table_root: str, buckets: int = SPELL_BUCKETS) -> DataFrame:
-    """Upsert works records into the spell table (see `upsert_spells`) and
-    return the whole table. Merging in any order, or merging a batch twice,
-    gives the same table."""
-    spark = records.sparkSession
-    upsert_spells(records, table_root, buckets)
-    table = read_spells(spark, table_root)
-    return table if table is not None else spark.createDataFrame([], SCHEMAS["works"])
+def compact_spells(spark: SparkSession, table: str, target: str) -> None:
+    """Write the spell table without superseded records to the new folder `target`,
+    which then takes the table's place."""
+    read_spells(spark, table).write.parquet(target)
 
 
 # ------------------------------------------------------------------ jobs

@@ -4,9 +4,7 @@ A stored table is a folder of versions, `<root>/v=<number>-<token>/`, each a
 complete Parquet dataset. A version counts once Spark's committer has
 written its `_SUCCESS` marker, so a job stopped half way leaves an
 uncommitted folder that readers ignore, and a rerun simply writes another
-version. Readers take the committed version with the highest number. A bucketed
-table (rows hashed into `bucket=<b>` folders) may write only the buckets a
-change touches; readers take each bucket from its newest version.
+version. Readers take the committed version with the highest number.
 Replacing a table therefore never removes files, and a restart after a stop
 cannot expose a half-written table.
 """
@@ -20,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
-_BUCKET = re.compile(r"^bucket=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,73 +67,13 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     return reader.parquet(path)
 
 
-def commit_version(df: DataFrame, root: str, number: int | None = None,
-                   partition_by: str | None = None) -> str:
+def commit_version(df: DataFrame, root: str) -> str:
     """Write `df` as a new version of the table at `root` and return its path.
 
-    Without `number` the version follows every folder already present,
-    committed or not, so a retried job never collides with a failed attempt.
-    With `partition_by`, the version holds one sub-folder per value.
+    The version follows every folder already present, committed or not, so a
+    retried job never collides with a failed attempt.
     """
-    spark = df.sparkSession
-    if number is None:
-        number = max(_all_numbers(spark, root), default=0) + 1
+    number = max(_all_numbers(df.sparkSession, root), default=0) + 1
     path = f"{root.rstrip('/')}/v={number:012d}-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
-
-
-FULL_MARKER = "_FULL"
-
-
-def mark_full(spark: SparkSession, version_path: str) -> None:
-    """Mark a committed version of a bucketed table as holding every bucket,
-    so readers need not look at older versions."""
-    jvm = spark.sparkContext._jvm
-    p, fs = _fs(spark, version_path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, FULL_MARKER)).close()
-
-
-def bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """For a bucketed table, the folder of each bucket's newest committed
-    version. A version need only hold the buckets it changed; versions are
-    read newest first, down to the newest one marked full."""
-    latest: dict[int, str] = {}
-    jvm = spark.sparkContext._jvm
-    for _, path in reversed(committed_versions(spark, root)):
-        p, fs = _fs(spark, path)
-        for status in fs.listStatus(p):
-            m = _BUCKET.match(status.getPath().getName())
-            if m and status.isDirectory():
-                latest.setdefault(int(m.group(1)), status.getPath().toString())
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(p, FULL_MARKER)):
-            break
-    return latest
-
-
-def compact_buckets(spark: SparkSession, root: str, schema: StructType, bucket_col: str,
-                    bucket_of) -> str | None:
-    """Rewrite the current rows of every bucket as one new full version, so
-    later reads stop there. `bucket_of` is the column expression that
-    assigns a row to its bucket."""
-    current = read_buckets(spark, root, schema)
-    if current is None:
-        return None
-    path = commit_version(current.withColumn(bucket_col, bucket_of), root, partition_by=bucket_col)
-    mark_full(spark, path)
-    return path
-
-
-def read_buckets(spark: SparkSession, root: str, schema: StructType,
-                 buckets: set[int] | None = None) -> DataFrame | None:
-    """The current rows of a bucketed table, optionally of some buckets only;
-    None when there are none."""
-    paths = bucket_paths(spark, root)
-    if buckets is not None:
-        paths = {b: p for b, p in paths.items() if b in buckets}
-    if not paths:
-        return None
-    return spark.read.schema(schema).parquet(*paths.values())

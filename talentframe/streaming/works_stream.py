@@ -1,27 +1,23 @@
 """Structured Streaming jobs over the employment records.
 
 Works records arrive as Parquet files in a landing folder, late and
-repeated. Each micro-batch is upserted into the spell table (the latest
-recorded version per person and position) with `foreachBatch`, as the next
-version of the table. Merging a record again changes nothing, so a batch that is
-replayed after a restart, or with a lost checkpoint, leaves the table right, and
-batch merges and compactions may run between micro-batches. The spell table is
-bucketed by person and a micro-batch rewrites only the buckets its records touch.
+repeated. Each micro-batch is added to the spell table, which is read as the
+latest recorded version per person and position. Adding a record again changes
+nothing, so a batch that is replayed after a restart, or with a lost checkpoint,
+leaves the table right, and batch merges may run between micro-batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from talentframe.operators.grouping import count_distinct_by
 from talentframe.operators.spells import current
 from talentframe.plans.lookups import SPELLS_CTE
 from talentframe.session import fresh_dir
-from talentframe.sources.load import read_spells, spell_bucket, upsert_spells
+from talentframe.sources.load import append_spells, read_spells
 from talentframe.sources.schemas import SCHEMAS
-from talentframe.sources.store import commit_version, is_folder, read_buckets
+from talentframe.sources.store import is_folder
 from talentframe.sources.tables import Tables, table_path
 
 
@@ -36,72 +32,30 @@ def works_records(spark: SparkSession, folder: str, pattern: str = "works*.parqu
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-def merge_stream(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
+def merge_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
                  pattern: str = "works*.parquet", available_now: bool = True,
                  interval: str = "1 minute"):
-    """Keep the spell table at `table_root` up to date from the works stream.
+    """Keep the spell table at `table` up to date from the works stream.
 
     With `available_now` the job processes every file present and stops;
     otherwise it keeps running on a processing-time trigger and the running
-    query is returned. `compact_spells` may run at any time to bound how far
-    back reads look.
+    query is returned.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_spells(batch, table_root)
-
-    return _run(works_records(spark, folder, pattern), upsert, checkpoint, available_now, interval)
-
-
-COUNT_SCHEMA = T.StructType([T.StructField("comp_id", T.StringType()), T.StructField("workers", T.LongType())])
-
+    stream = works_records(spark, folder, pattern)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: append_spells(batch, table)).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
-def headcount_stream(spark: SparkSession, folder: str, position: DataFrame, table_root: str,
-                     counts_root: str, checkpoint: str, pattern: str = "works*.parquet",
-                     available_now: bool = True, interval: str = "1 minute"):
-    """Keep a per-company count of current workers from the works stream.
 
-    The spell table is bucketed by person, so a person's current jobs all
-    live in one bucket and distinct counts per (bucket, company) add up to
-    the company's count. Each micro-batch upserts the spells of the buckets
-    it touches and recounts those buckets only; a spell that closes or
-    reopens moves the count, and a replayed batch counts the same buckets to
-    the same result.
-    """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_spells(batch, table_root)
-        if not touched:
-            return
-        spells_now = read_spells(spark, table_root, touched).withColumn("bucket", spell_bucket())
-        here = (current(spells_now).select("bucket", "per_id", "pos_code")
-                .join(position.where(F.col("comp_id").isNotNull()).select("pos_code", "comp_id"), "pos_code"))
-        counts = count_distinct_by(here, ["bucket", "comp_id"], "per_id", "workers")
-        # One empty row per touched bucket, so a bucket whose last worker left
-        # still gets a (zero) version instead of keeping its old counts.
-        markers = spark.createDataFrame([(b,) for b in sorted(touched)], "bucket int").select(
-            "bucket", F.lit(None).cast("string").alias("comp_id"), F.lit(0).cast("bigint").alias("workers"))
-        commit_version(counts.select("bucket", "comp_id", "workers").unionByName(markers),
-                       counts_root, partition_by="bucket")
-
-    return _run(works_records(spark, folder, pattern), upsert, checkpoint, available_now, interval)
-
-
-def read_headcount(spark: SparkSession, counts_root: str) -> DataFrame:
-    """(comp_id, current_workers): the sum of the per-bucket counts."""
-    rows = read_buckets(spark, counts_root, COUNT_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], "comp_id string, current_workers bigint")
-    return (rows.where(F.col("comp_id").isNotNull()).groupBy("comp_id")
-            .agg(F.sum("workers").cast("bigint").alias("current_workers"))
-            .where(F.col("current_workers") > 0))
+def headcount(spark: SparkSession, table: str, position: DataFrame) -> DataFrame:
+    """(comp_id, current_workers): the people now employed at each company, by the
+    spell table that `merge_stream` keeps. A spell that closes or reopens moves the
+    count with the micro-batch that brings it; a replayed batch doesn't."""
+    here = (current(read_spells(spark, table)).select("per_id", "pos_code")
+            .join(position.where("comp_id is not null").select("pos_code", "comp_id"), "pos_code"))
+    return count_distinct_by(here, ["comp_id"], "per_id", "current_workers")
 
 
 # ------------------------------------------------------------------ jobs
@@ -113,23 +67,24 @@ def works_files(spark: SparkSession, path: str) -> tuple[str, str]:
     return (whole, "*.parquet") if is_folder(spark, whole) else (path, "works.parquet")
 
 
-def works_stream_merge_job(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the works table under `path` into a new spell table and return it."""
+def _streamed(spark: SparkSession, path: str) -> str:
+    """Streams the works table under `path` into a new spell table."""
     table = fresh_dir(spark, "spells-stream")
+    # Written before the stream starts, so that a stream without files leaves an empty table.
+    append_spells(spark.createDataFrame([], SCHEMAS["works"]), table)
     folder, pattern = works_files(spark, path)
     merge_stream(spark, folder, table, fresh_dir(spark, "spells-stream-progress"), pattern)
-    spells = read_spells(spark, table)
-    return spells if spells is not None else spark.createDataFrame([], SCHEMAS["works"])
+    return table
+
+
+def works_stream_merge_job(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the works table under `path` into a new spell table and return it."""
+    return read_spells(spark, _streamed(spark, path))
 
 
 def company_headcount_stream_job(spark: SparkSession, path: str) -> DataFrame:
     """Stream the works table under `path` and return the live company counts."""
-    t = Tables.read(spark, path)
-    counts = fresh_dir(spark, "headcount-stream")
-    folder, pattern = works_files(spark, path)
-    headcount_stream(spark, folder, t.job_position, fresh_dir(spark, "headcount-spells"), counts,
-                     fresh_dir(spark, "headcount-progress"), pattern)
-    return read_headcount(spark, counts)
+    return headcount(spark, _streamed(spark, path), Tables.read(spark, path).job_position)
 
 
 COMPANY_HEADCOUNT_SQL = f"""WITH {SPELLS_CTE}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from talentframe.sources import load, validate
 from talentframe.sources.schemas import SCHEMAS, TABLE_NAMES
-from talentframe.sources.store import committed_versions
 from talentframe.sources.tables import Tables
 from talentframe.streaming import works_stream
 from tests.compare import assert_same_rows, duck_connection, normalized, spark_rows
@@ -96,9 +95,9 @@ def test_stream_with_late_files_and_restart(spark, data_root, scratch):
     got = load.read_spells(spark, table)
     expected = load.merge_spells(spark.read.parquet(f"{scratch}/land/works-1.parquet"), f"{scratch}/check")
     assert normalized(spark_rows(got)) == normalized(spark_rows(expected))
-    versions = len(committed_versions(spark, table))
+    stored = spark.read.parquet(table).count()
     works_stream.merge_stream(spark, f"{landing}/batch1", table, progress, pattern="*.parquet")
-    assert len(committed_versions(spark, table)) == versions
+    assert spark.read.parquet(table).count() == stored
 
 
 def test_stream_over_several_files_equals_batch_merge(spark, data_root, scratch):
@@ -160,7 +159,7 @@ def test_append_rejects_and_appends(spark, scratch):
     assert spark.read.parquet(stored).count() == 2
 
 
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
+def test_merge_writes_only_new_records(spark, scratch):
     d, ts = dt.date, dt.datetime
     # Made-up spells for many people, then one late closing record.
     first = [(f"P{i}", "X1", d(2020, 1, 1), None, ts(2020, 1, 2)) for i in range(200)]
@@ -168,8 +167,7 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     load.merge_spells(_made_up_works(spark, first), root)
     closing = [("P7", "X1", d(2020, 1, 1), d(2021, 1, 1), ts(2021, 1, 2))]
     table = load.merge_spells(_made_up_works(spark, closing), root)
-    newest = committed_versions(spark, root)[-1][1]
-    assert len([p for p in spark.read.parquet(newest).select("bucket").distinct().collect()]) == 1
+    assert spark.read.parquet(root).count() == 201
     assert table.count() == 200
     assert table.where("per_id = 'P7'").first()["end_date"] == d(2021, 1, 1)
 
@@ -189,25 +187,21 @@ def test_headcount_follows_closing_and_reopening(spark, data_root, scratch):
     landing = f"{scratch}/landing"
     for i, rows in enumerate(files):
         _made_up_works(spark, rows).coalesce(1).write.mode("append").parquet(landing)
-    counts, progress = f"{scratch}/counts", f"{scratch}/progress"
-    works_stream.headcount_stream(spark, landing, pos, f"{scratch}/spells", counts, progress, pattern="*.parquet")
-    got = sorted(spark_rows(works_stream.read_headcount(spark, counts)))
-    assert got == [("C2", 1)]
-    works_stream.headcount_stream(spark, landing, pos, f"{scratch}/spells", counts, progress, pattern="*.parquet")
-    assert sorted(spark_rows(works_stream.read_headcount(spark, counts))) == [("C2", 1)]
+    for progress in ("progress", "progress", "lost-progress"):
+        works_stream.merge_stream(spark, landing, f"{scratch}/spells", f"{scratch}/{progress}", pattern="*.parquet")
+        assert sorted(spark_rows(works_stream.headcount(spark, f"{scratch}/spells", pos))) == [("C2", 1)]
 
 
 def test_compaction_keeps_rows_and_bounds_reads(spark, scratch):
-    from talentframe.sources.store import bucket_paths
     d, ts = dt.date, dt.datetime
     # Made-up spells merged in several small batches, then compacted.
     root = f"{scratch}/spells"
     for i in range(4):
-        load.merge_spells(_made_up_works(spark, [(f"P{i}", "X1", d(2020, 1, 1), None, ts(2020, 1, 2))]), root)
+        load.merge_spells(_made_up_works(spark, [(f"P{i // 2}", "X1", d(2020, 1, 1), None, ts(2020, 1, 2 + i))]), root)
     before = sorted(spark_rows(load.read_spells(spark, root)))
-    newest = load.compact_spells(spark, root)
-    assert sorted(spark_rows(load.read_spells(spark, root))) == before
-    assert all(newest.rsplit("/", 1)[-1] in p for p in bucket_paths(spark, root).values())
+    load.compact_spells(spark, root, f"{scratch}/compact")
+    assert sorted(spark_rows(load.read_spells(spark, f"{scratch}/compact"))) == before
+    assert spark.read.parquet(f"{scratch}/compact").count() == 2
 
 
 def _people(table) -> list[str]:
@@ -224,7 +218,8 @@ def test_stream_goes_on_after_compaction_merge_and_lost_checkpoint(spark, scratc
 
     arrive("P1")
     works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
-    load.compact_spells(spark, table)
+    load.compact_spells(spark, table, f"{scratch}/compact")
+    table = f"{scratch}/compact"
     arrive("P2")
     works_stream.merge_stream(spark, landing, table, f"{scratch}/progress", pattern="*.parquet")
     load.merge_spells(_made_up_works(spark, [("P9", "X1", d(2020, 1, 1), None, ts(2020, 1, 2))]), table)
