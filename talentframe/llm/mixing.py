@@ -67,7 +67,7 @@ def mix_plan(docs: DataFrame, steps: Steps, shards: int = 16, blocks: int = 8192
     dealt = [rng.permutation(np.repeat(np.arange(shards), quotas[:, i])).tolist() for i in range(len(of))]
     table = docs.sparkSession.createDataFrame([(r[source], n, a, t, d) for r, n, a, t, d in zip(of, sizes, aims, takes, dealt)],
                                               "_source string, source_size long, target double, _take long, _dealt array<int>")
-    placed = running_totals(docs, steps, "words", source, [id], {size: "_before"})
+    placed = running_totals(docs, steps, "words", source, [id, size], {size: "_before"})
     # The table holds the sources, and about `blocks` numbers in all.
     placed = placed.join(F.broadcast(table), F.col(source).eqNullSafe(F.col("_source")))
     # The places where the copies of a document start in its source's rounds, as far as the mix takes them.

@@ -28,7 +28,10 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For every query the `k` rows of `x` with the highest products, but for
-    the row with its own id: (query ids, ids, products). Ties go to smaller ids."""
+    the row with its own id: (query ids, ids, products). Ties go to smaller ids.
+    Rows that share an id count once, with their highest product; bounds say
+    nothing about `k` different ids then, so all products are made."""
+    single = len(np.unique(ids)) == len(ids)
     levels = [(segment_statistics(queries, s), segment_statistics(x, s)) for s in SEGMENTS]
     slack, out = 1e-9 * (1 + np.abs(queries).max(initial=0) * np.abs(x).max(initial=0) * x.shape[1]), []
     for at in range(0, len(queries), 256):
@@ -36,7 +39,7 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids
         for i, bound in enumerate(coarse, at):
             others = ids != query_ids[i]
             likely = np.flatnonzero(others)
-            if len(likely) > k:
+            if len(likely) > k and single:
                 first = likely[np.argpartition(bound[likely], len(likely) - k)[-k:]]
                 least = (x[first] @ queries[i]).min() - slack  # k rows reach this
                 likely = likely[bound[likely] >= least]
@@ -47,7 +50,10 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids
                         least = max(least, (x[top] @ queries[i]).min() - slack)
                     likely = likely[upper >= least]
             exact = x[likely] @ queries[i]
-            order = np.lexsort((ids[likely], -exact))[:k]
+            order = np.lexsort((ids[likely], -exact))
+            if not single:
+                order = order[np.sort(np.unique(ids[likely][order], return_index=True)[1])]
+            order = order[:k]
             out.append((np.full(len(order), query_ids[i]), ids[likely][order], exact[order]))
     return out
 
@@ -84,6 +90,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     keys = ["size", "q", "r"]
     found = queries.select("id", "x", *keys).groupBy(*keys).cogroup(against.select("id", "x", *keys).groupBy(*keys)).applyInArrow(
         search, "query_id long, vec_id long, score long")
+    # The rows of a query whose id repeats each bring a list.
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentframe.llm.common import Steps, slices
-from talentframe.llm.repeats import Units, kept_parts, merged, repeated_spans
+from talentframe.llm.repeats import Units, kept_parts, merged, repeated_spans, with_spans
 from talentframe.llm.words import byte_hashes, runs
 
 
@@ -92,9 +92,9 @@ def remove_repeated_bytes(docs: DataFrame, steps: Steps, length: int = 50, id: s
     the text, and `removed`, the maximal spans of removed bytes. A cut may fall
     within a character, so `kept` is binary. Null texts count as empty. Rows
     without an id are left alone. Rows that share an id count as one document's."""
-    spans = repeated_spans(docs, steps, byte_units(length), byte_finder(length), id, text).select(F.col(id).alias("_id"), F.col("spans").alias("_spans"))
+    spans = repeated_spans(docs, steps, byte_units(length), byte_finder(length), id, text)
     docs = docs.drop("kept", "n_bytes", "removed")
-    joined = docs.join(spans, F.col(id) == F.col("_id"), "left").select(*docs.columns, "_spans")
+    joined = with_spans(docs, spans, id, text)
     at, span = docs.columns.index(text), T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()), T.StructField("removed", T.ArrayType(span))])
 

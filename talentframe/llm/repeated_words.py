@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentframe.llm.common import Steps, slices
-from talentframe.llm.repeats import Units, kept_parts, merged, repeated_spans
+from talentframe.llm.repeats import Units, kept_parts, merged, repeated_spans, with_spans
 from talentframe.llm.words import hashed_words, mixed
 
 
@@ -67,9 +67,9 @@ def remove_repeats(docs: DataFrame, steps: Steps, length: int = 13, id: str = "d
     space. What is left of a changed text is joined by one space; other texts stay
     as they are. Null texts stay null and have no words. Rows without an id are
     left alone. Rows that share an id count as one document's."""
-    spans = repeated_spans(docs, steps, word_units(length), word_finder(length), id, text).select(F.col(id).alias("_id"), F.col("spans").alias("_spans"))
+    spans = repeated_spans(docs, steps, word_units(length), word_finder(length), id, text)
     docs = docs.drop("n_words", "n_removed", "removed")
-    joined = docs.join(spans, F.col(id) == F.col("_id"), "left").select(*docs.columns, "_spans")
+    joined = with_spans(docs, spans, id, text)
     at, span = docs.columns.index(text), T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("removed", T.ArrayType(span))])
 

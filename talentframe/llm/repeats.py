@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -69,11 +70,14 @@ def _binary(texts: pa.Array) -> list[bytes]:
 
 
 def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id: str = "doc_id", text: str = "text", group: int = 20_000) -> DataFrame:
-    """(id, spans), a row for each document that repeats something: the parts,
+    """(id, row, spans), a row for each document that repeats something: the parts,
     as [start, end) in units, covered by windows that a document with a smaller
     id has too. `group` is about how many regions a task takes. Seeds with more
     different regions than that, such as the first words of a passage that many
-    documents quote, have their windows compared one by one by Spark."""
+    documents quote, have their windows compared one by one by Spark.
+
+    `row` is 0. Where several rows share an id, it is the CRC-32 of the text that the
+    spans are from, so that none is cut by another's."""
     texts = docs.where(F.col(id).isNotNull() & F.col(text).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +99,10 @@ def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id
             at = np.isin(keys ^ mixed(text.astype(np.uint64)), wanted ^ mixed(of))
             keys, text, first, last = keys[at], text[at], first[at], last[at]
             ends = (last + units.length).tolist()
+            marks = np.array([crc32(t) if again else 0 for t, again in zip(_binary(batch.column(1)), batch.column(3).to_pylist())], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(batch.column(0).to_numpy()[text]), pa.array(first - bounds[text]), pa.array(last - first + 1),
-                 pa.array(map(cut, first.tolist(), ends), pa.binary())], names=["seed", "id", "start", "n", "region"])
+                [pa.array(keys.view(np.int64)), pa.array(batch.column(0).to_numpy()[text]), pa.array(marks[text]), pa.array(first - bounds[text]), pa.array(last - first + 1),
+                 pa.array(map(cut, first.tolist(), ends), pa.binary())], names=["seed", "id", "row", "start", "n", "region"])
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of each region's windows, the runs that a smaller document has."""
@@ -108,14 +113,17 @@ def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id
             begins = np.concatenate([[True], row[1:] != row[:-1], [True]])[:len(row) + 1]
             starts, ends = np.flatnonzero(hit[1:-1] & (begins[:-1] | ~hit[:-2])), np.flatnonzero(hit[1:-1] & (begins[1:] | ~hit[2:]))
             base = batch.column(1).to_numpy()[row[starts]] - (np.cumsum(sizes) - sizes)[row[starts]]
-            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row[starts]]), pa.array(base + starts), pa.array(base + ends + units.length)], names=["id", "start", "end"])
+            own = [pa.array(batch.column(i).to_numpy()[row[starts]]) for i in (0, 3)]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(base + starts), pa.array(base + ends + units.length)], names=["id", "row", "start", "end"])
 
     sown = steps.keep(texts.mapInArrow(seeds, "seed long, id long"), "seeds")
     # Written on its own, so that the shuffle files of the two steps never lie side by side.
     shared = steps.keep(sown.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("seed"), "common-seeds")
     wanted = steps.keep(sown.join(shared.hint("shuffle_hash"), "seed").groupBy("id").agg(F.collect_list("seed").alias("seeds")), "shared-seeds")
     steps.drop("seeds", "common-seeds")
-    found = steps.keep(texts.join(wanted, "id").mapInArrow(around, "seed long, id long, start long, n long, region binary"), "regions")
+    again = steps.keep(texts.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("again")), "repeated-ids")
+    found = texts.join(wanted.join(again, "id", "left"), "id").mapInArrow(around, "seed long, id long, row long, start long, n long, region binary")
+    found = steps.keep(found, "regions")
     steps.drop("shared-seeds")
     distinct = steps.keep(found.groupBy("seed", "n", "region").agg(F.min("id").alias("low")), "distinct-regions")
     # From here on a region is known by its seed and a hash, which is cheaper made again than stored.
@@ -137,14 +145,20 @@ def repeated_spans(docs: DataFrame, steps: Steps, units: Units, find: Finder, id
               .select("seed", "mark", F.col("lows.least").alias("lows")))
     lows = steps.keep(met.union(single), "window-origins")
     steps.drop("distinct-regions", "crowded-seeds")
-    placed = found.select("seed", mark, "id", "start").join(lows, ["seed", "mark"]).select("id", "start", "lows")
-    spans = placed.mapInArrow(overlaps, "id long, start long, end long").select("id", F.struct("start", "end").alias("span"))
-    spans = spans.groupBy("id").agg(F.array_sort(F.collect_list("span")).alias("spans"))
-    spans = steps.keep(spans.select(F.col("id").alias(id), "spans"), "repeated-spans")
+    placed = found.select("seed", mark, "id", "row", "start").join(lows, ["seed", "mark"]).select("id", "start", "lows", "row")
+    spans = placed.mapInArrow(overlaps, "id long, row long, start long, end long").select("id", "row", F.struct("start", "end").alias("span"))
+    spans = steps.keep(spans.groupBy("id", "row").agg(F.array_sort(F.collect_list("span")).alias("spans")), "repeated-spans")
     steps.drop("regions", "window-origins")
     return spans
 
 
+def with_spans(docs: DataFrame, spans: DataFrame, id: str, text: str) -> DataFrame:
+    """`docs` with a last column, the row's spans from `repeated_spans`."""
+    spans = spans.toDF("-id", "-row", "-spans")
+    own = (F.col(f"`{id}`") == F.col("`-id`")) & ((F.col("`-row`") == 0) | (F.col("`-row`") == F.crc32(text)))
+    return docs.join(spans, own, "left").drop("-id", "-row")
+
+
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Sorted spans, with those that meet or overlap as one."""
     out: list[tuple[int, int]] = []

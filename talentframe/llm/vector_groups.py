@@ -67,7 +67,8 @@ def linked_groups(vectors: DataFrame, threshold: float = 0.98, id: str = "vec_id
 
     Vectors that are null, zero, or hold null or non-finite components link with
     nothing, nor do those with a null label or of another length. Equal vectors
-    count as one until the end. The other likes of a vector are counted within
+    count as one until the end. Rows that share an id all get the most links and the
+    smallest component among them. The other likes of a vector are counted within
     tasks that hold two blocks of a cell: pairs never leave a task, only counts
     and one link for each vector do."""
     steps = Steps(vectors.sparkSession)
@@ -153,7 +154,7 @@ def linked_groups(vectors: DataFrame, threshold: float = 0.98, id: str = "vec_id
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     whole = (classes.select("first", "copies").join(links, "first", "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
              .select("first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id")))
-    known = of.join(whole, "first").select(F.col("id").alias("_id"), "n_links", "component_id")
+    known = of.join(whole, "first").groupBy(F.col("id").alias("_id")).agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     own = F.col(id).cast("long")
     return vectors.select(id).join(known, own == F.col("_id"), "left").select(
         id, F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", own).alias("component_id"),

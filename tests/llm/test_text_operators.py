@@ -73,6 +73,21 @@ def test_repeated_bytes_match_brute_force(spark, docs, odd_texts, group, monkeyp
     assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in got} == want
 
 
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    r = random.Random(8)
+    say = lambda n: " ".join(r.choice("abcdefghij") + str(r.randint(0, 99)) for _ in range(n))
+    passage = say(30)
+    # The second row of id 2 has the passage elsewhere, the third not at all; the last two are equal.
+    texts = [(1, passage), (2, f"{say(3)} {passage}"), (2, f"{say(40)} {passage} {say(2)}"), (2, say(20)), (3, f"{passage} z"), (3, f"{passage} z")]
+    docs = spark.createDataFrame([(*t, 0) for t in texts], "doc_id long, text string, _id int")
+    left = lambda text: text.replace(passage, "").split()
+    got = repeated_words.remove_repeats(docs, Steps(spark)).collect()
+    assert sorted((x.doc_id, x.n_removed, x.text.split()) for x in got) == sorted((i, 30 * (i > 1 and passage in t), left(t) if i > 1 else t.split()) for i, t in texts)
+    got = repeated_bytes.remove_repeated_bytes(docs, Steps(spark)).collect()
+    assert [bytes(x.kept).decode().split() for x in got if x.doc_id == 3] == [["z"], ["z"]]
+    assert all(0 <= sum(s.end - s.start for s in x.removed) == x.n_bytes - len(x.kept) for x in got)
+
+
 def test_intervals_list_all_occurrences():
     # Suffixes 0 to 2 share 5 bytes and 1 and 2 share 8; 3 and 4 share 6.
     assert sorted(repeated_bytes.intervals([0, 5, 8, 2, 6], 4)) == [(5, 0, 2), (6, 3, 4), (8, 1, 2)]

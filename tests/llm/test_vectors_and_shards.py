@@ -58,6 +58,18 @@ def test_vector_groups_find_all_links(table, vectors, block):
     assert sum(got[i].component_id == g for i, g in group.items()) >= 0.95 * len(group)
 
 
+def test_vectors_that_share_an_id(spark):
+    r = np.random.default_rng(3)
+    rows = [(i // 3 if i < 30 else i, r.normal(size=8).tolist(), 1) for i in range(90)]
+    table = spark.createDataFrame(rows + rows[:3], "vec_id long, embedding array<double>, label int")
+    x = [(i, np.floor(np.array(v) * 64)) for i, v, _ in rows]
+    best = lambda q: sorted({i: -max(int(a @ b) for p, a in x if p == q for j, b in x if j == i) for i, _ in x if i != q}.items(), key=lambda s: (s[1], s[0]))[:20]
+    want = {(q, n, i, -s) for q in {i for i, _ in x if i % 20 == 0} for n, (i, s) in enumerate(best(q), 1)}
+    assert {tuple(r) for r in nearest.exact_top_k(table, F.col("vec_id") % 20 == 0).collect()} == want
+    groups = vector_groups.linked_groups(table).collect()
+    assert len(groups) == 93 and len(set(groups)) == len({i for i, _ in x})
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long"), Steps(spark)).collect()}
@@ -121,7 +133,9 @@ def test_mix_takes_what_its_targets_say(spark):
     assert len(plan) == 250 and all(r.taken <= 3 * r.size for r in plan)
     for source in ("a", "b", None):
         of = [r for r in plan if r.source == source]
-        assert abs(sum(r.taken for r in of) - of[0].target) <= 1 and sum(r.size for r in of) == of[0].source_size
+        # Documents are taken whole, so a source may miss its target by half of one.
+        assert all(r.taken == len(r.shards) * r.size for r in of)
+        assert abs(sum(r.taken for r in of) - of[0].target) <= 1 + max(r.size for r in of) / 2 and sum(r.size for r in of) == of[0].source_size
     docs = docs.withColumns({"size": F.lit("clash"), "taken": F.lit("clash")})
     mixed = mixing.mix(docs, Steps(spark), blocks=64)
     assert mixed.columns == docs.columns and mixed.agg(F.sum(mixing.word_count())).first()[0] == sum(r.taken for r in plan)
