@@ -336,16 +336,28 @@ e AS (SELECT g.ind_title, count(*) AS employment FROM spells s JOIN job_position
 SELECT ind_title, employment FROM e WHERE employment = (SELECT max(employment) FROM e)"""
 
 
-def _industry_node_workers(t: Tables) -> DataFrame:
-    """(ind_id, per_id): people employed now by a company linked to the node."""
-    return (current_company_workers(t)
-            .join(t.industry_company.select("ind_id", "comp_id").distinct(), "comp_id")
-            .select("ind_id", "per_id"))
+def _people_per_node(t: Tables, links: DataFrame) -> DataFrame:
+    """(ind_id, employment): the distinct people employed now by companies that
+    `links` (ind_id, comp_id) ties to each taxonomy node.
+
+    A position carries its company's nodes as one array, and a person's arrays
+    meet in one task, which leaves each node once. So one row per spell is
+    shuffled however many nodes a company has, and after that counts only."""
+    nodes = links.where(F.col("ind_id").isNotNull()).groupBy("comp_id").agg(F.collect_set("ind_id").alias("nodes"))
+    positions = t.job_position.select("pos_code", "comp_id").join(nodes, "comp_id").select("pos_code", "nodes")
+    people = (current(spells(t.works)).select("per_id", "pos_code").join(positions, "pos_code")
+              .where(F.col("per_id").isNotNull()).groupBy("per_id").agg(F.collect_set("nodes").alias("sets")))
+    return (people.select(F.explode(F.array_distinct(F.flatten("sets"))).alias("ind_id"))
+            .groupBy("ind_id").agg(F.count(F.lit(1)).alias("employment")))
+
+
+def _industry_links(t: Tables) -> DataFrame:
+    return t.industry_company.select("ind_id", "comp_id")
 
 
 def largest_industry_current(t: Tables) -> DataFrame:
     """Industry nodes (any level) with the most people employed now, ties kept."""
-    counts = count_distinct_by(_industry_node_workers(t), ["ind_id"], "per_id", "employment")
+    counts = _people_per_node(t, _industry_links(t))
     nodes = counts.join(t.gics.select("ind_id", "ind_title"), "ind_id")
     return extreme_rows(nodes, "employment").select("ind_id", "ind_title", "employment")
 
@@ -377,11 +389,9 @@ SELECT ind_title, employment FROM e WHERE employment = (SELECT max(employment) F
 
 def largest_industry_group_current(t: Tables) -> DataFrame:
     """Industry groups with the most people employed now, ties kept."""
-    workers = current_company_workers(t).join(company_groups(t), "comp_id").select("gid", "per_id")
-    counts = count_distinct_by(workers, ["gid"], "per_id", "employment")
-    groups = (t.gics.where(F.col("hierarchy") == "industry group")
-              .select(F.col("ind_id").alias("gid"), "ind_title"))
-    nodes = counts.join(groups, "gid").select(F.col("gid").alias("ind_id"), "ind_title", "employment")
+    counts = _people_per_node(t, company_groups(t).withColumnRenamed("gid", "ind_id"))
+    groups = t.gics.where(F.col("hierarchy") == "industry group").select("ind_id", "ind_title")
+    nodes = counts.join(groups, "ind_id").select("ind_id", "ind_title", "employment")
     return extreme_rows(nodes, "employment")
 
 
@@ -413,7 +423,7 @@ GROUP BY g.ind_id, g.ind_title ORDER BY employment DESC"""
 
 def industry_job_distribution_current(t: Tables) -> DataFrame:
     """People employed now per node at the industry level, largest first."""
-    counts = count_distinct_by(_industry_node_workers(t), ["ind_id"], "per_id", "employment")
+    counts = _people_per_node(t, _industry_links(t))
     return (counts.join(_industries(t), "ind_id").select("ind_id", "ind_title", "employment")
             .orderBy(F.col("employment").desc()))
 

@@ -1,10 +1,12 @@
-"""Compare a Spark result with the same query stated in SQL and run in DuckDB."""
+"""Compare a Spark result with the same query stated in SQL and run in DuckDB:
+its column names, its rows and, where the SQL ends by ordering them, their order."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import re
 
 import duckdb
 
@@ -53,9 +55,18 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def order_columns(sql: str) -> list[str]:
+    """The columns by which a statement orders its result, without table names."""
+    last = re.search(r"ORDER BY ([^()]*)$", sql.strip())
+    return [part.split()[0].split(".")[-1] for part in last[1].split(",")] if last else []
+
+
 def assert_same_rows(spark_df, sql: str, con: duckdb.DuckDBPyConnection, rel_tol: float = 1e-9):
-    got = normalized(spark_rows(spark_df))
-    want = normalized(con.execute(sql).fetchall())
+    found = con.execute(sql)
+    names = [c[0] for c in found.description]
+    assert spark_df.columns == names
+    rows, expected = spark_rows(spark_df), found.fetchall()
+    got, want = normalized(rows), normalized(expected)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for g, w in zip(got, want):
         assert len(g) == len(w)
@@ -64,3 +75,5 @@ def assert_same_rows(spark_df, sql: str, con: duckdb.DuckDBPyConnection, rel_tol
                 assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), (g, w)
             else:
                 assert a == b, (g, w)
+    for at in map(names.index, order_columns(sql)):
+        assert [_norm(r[at]) for r in rows] == [_norm(r[at]) for r in expected], f"rows are not ordered by {names[at]}"
