@@ -55,7 +55,11 @@ def near_duplicate_groups(docs: DataFrame, steps: Steps, words: int = 5, percent
     are first compared with the band's smallest id alone, so a group of n copies
     costs n comparisons. Where this leaves members of a band in different groups,
     they meet each other in tasks of two blocks, which return the groups to join
-    and no pairs."""
+    and no pairs. A block holds about `block` texts, or fewer if they are long.
+
+    Equal sets are known by the smallest id that has them. Where rows share an id,
+    each goes with its own text; different texts known by one id count as linked.
+    Rows without an id go with texts equal to theirs."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -98,6 +102,10 @@ def near_duplicate_groups(docs: DataFrame, steps: Steps, words: int = 5, percent
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = steps.keep(texts.mapInArrow(sign, "id long, n long, m1 long, m2 long, bands array<long>"), "signatures")
     same = ["n", "m1", "m2"]
+    # Equal rows would meet each other's near copies once for each repeat.
+    again = steps.keep(signed.groupBy("id").count().where("count > 1 and id is not null").select("id"), "repeated-ids")
+    if not again.isEmpty():
+        texts = texts.join(again, "id", "left_anti").union(texts.join(again, "id", "left_semi").distinct())
     classes = signed.where("n > 0 and id is not null").groupBy(*same).agg(F.min(F.struct("id", "bands")).alias("c"))
     classes = steps.keep(classes.select(*same, F.col("c.id").alias("first"), "c.bands"), "shingle-classes")
     members = classes.select(F.col("first").alias("id"), "n", F.explode("bands").alias("band"))
@@ -112,8 +120,9 @@ def near_duplicate_groups(docs: DataFrame, steps: Steps, words: int = 5, percent
     led = steps.keep(likely.mapInArrow(alike, "a long, b long"), "led-links")
     groups = components(led, steps, "led-groups")
     # What the leaders leave apart: members of one band that are in different groups.
-    apart = shared.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    open_bands = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    apart = shared.join(groups, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("component"))
+    open_bands = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.ceil(F.greatest(F.count("*") / block, F.sum("n") / (block * 1024))).cast("int").alias("parts"))
     apart = apart.join(open_bands.where("low < high").select("band", "parts"), "band").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     # Every two parts of a band meet in a task.
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))))

@@ -108,6 +108,17 @@ def test_near_duplicates_match_brute_force(spark, docs, odd_texts, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_rows_that_share_an_id_are_compared_once(spark):
+    base = [f"w{i}" for i in range(200)]
+    near = " ".join([*base[:100], "changed", *base[101:]])
+    # Two near copies, each many times, and an id with two different texts.
+    rows = [(1, " ".join(base))] * 2000 + [(2, near)] * 2000 + [(3, near), (3, "something else altogether here"), (4, "something else altogether here"), (None, near)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), Steps(spark), words=4)
+    counts = {(r.doc_id, r.component_id): r["count"] for r in got.groupBy("doc_id", "component_id").count().collect()}
+    assert sum(counts.values()) == len(rows)
+    assert counts == {(1, 1): 2000, (2, 1): 2000, (3, 1): 1, (3, 3): 1, (4, 3): 1, (None, 1): 1}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert repeated_words.remove_repeats(none, Steps(spark)).count() == 0
