@@ -29,32 +29,35 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
 def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For every query the `k` rows of `x` with the highest products, but for
     the row with its own id: (query ids, ids, products). Ties go to smaller ids.
-    Rows that share an id count once, with their highest product; bounds say
+    Queries are taken together, 256 at a time, so that bounds and products are of whole
+    matrices. Rows that share an id count once, with their highest product; bounds say
     nothing about `k` different ids then, so all products are made."""
     single = len(np.unique(ids)) == len(ids)
     levels = [(segment_statistics(queries, s), segment_statistics(x, s)) for s in SEGMENTS]
     slack, out = 1e-9 * (1 + np.abs(queries).max(initial=0) * np.abs(x).max(initial=0) * x.shape[1]), []
     for at in range(0, len(queries), 256):
-        coarse = levels[0][0][at:at + 256] @ levels[0][1].T
-        for i, bound in enumerate(coarse, at):
-            others = ids != query_ids[i]
-            likely = np.flatnonzero(others)
-            if len(likely) > k and single:
-                first = likely[np.argpartition(bound[likely], len(likely) - k)[-k:]]
-                least = (x[first] @ queries[i]).min() - slack  # k rows reach this
-                likely = likely[bound[likely] >= least]
-                for of_queries, of_rows in levels[1:]:
-                    upper = of_rows[likely] @ of_queries[i]
-                    if len(likely) > k:  # what the finer bounds favour raises the bar
-                        top = likely[np.argpartition(upper, len(likely) - k)[-k:]]
-                        least = max(least, (x[top] @ queries[i]).min() - slack)
-                    likely = likely[upper >= least]
-            exact = x[likely] @ queries[i]
-            order = np.lexsort((ids[likely], -exact))
+        asking, asking_ids = queries[at:at + 256], query_ids[at:at + 256]
+        likely = np.arange(len(x))  # rows that some query of these may still want
+        least = np.full(len(asking), -np.inf)  # what k rows of each query reach
+        for of_queries, of_rows in levels if single else ():
+            if len(likely) <= k:
+                break
+            upper = of_queries[at:at + 256] @ of_rows[likely].T
+            upper[asking_ids[:, None] == ids[likely]] = -np.inf
+            top = likely[np.argpartition(upper, len(likely) - k, axis=1)[:, -k:]]
+            least = np.maximum(least, np.einsum("qkd,qd->qk", x[top], asking).min(1) - slack)
+            likely = likely[(upper >= least[:, None]).any(0)]
+        exact = asking @ x[likely].T
+        exact[asking_ids[:, None] == ids[likely]] = -np.inf
+        if single and len(likely) > k:
+            least = np.partition(exact, len(likely) - k, axis=1)[:, -k]
+        for query, products, low in zip(asking_ids, exact, least):
+            best = np.flatnonzero((products >= low) & (products > -np.inf))
+            best = best[np.lexsort((ids[likely[best]], -products[best]))]
             if not single:
-                order = order[np.sort(np.unique(ids[likely][order], return_index=True)[1])]
-            order = order[:k]
-            out.append((np.full(len(order), query_ids[i]), ids[likely][order], exact[order]))
+                best = best[np.sort(np.unique(ids[likely[best]], return_index=True)[1])]
+            best = best[:k]
+            out.append((np.full(len(best), query), ids[likely[best]], products[best]))
     return out
 
 
