@@ -1,11 +1,12 @@
 """Removes passages that a document repeats from earlier ones, word by word,
 with prefix-partitioned suffix trees.
 
-Suffixes that hold a common prefix, the seed, form a group; a seed with too many
-suffixes for one task is lengthened until each group fits. In a task, the tree of
-its suffixes grows from the root: nodes at one depth are split by the next word,
-and those with a single suffix are leaves. Internal nodes as deep as a window
-are the repeats, and name the smallest document below them."""
+Suffixes around a common run of words, the seed, form a group. Where a group would
+not fit a task, it is split by longer prefixes: whole windows, each of which is a
+node of the tree by itself. In a task, the tree of the group's suffixes grows from
+the root: nodes at one depth are split by the next word, and those with a single
+suffix are leaves. Internal nodes as deep as a window or deeper give the maximal
+repeats, and name the smallest document below them."""
 
 from __future__ import annotations
 
@@ -32,30 +33,48 @@ def word_units(length: int) -> Units:
     return Units(length, max(1, length // 3), split_words, window)
 
 
-def deep_nodes(hashes: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Grows the tree of the suffixes at `starts` down to `depth` words. Returns
-    the suffixes below internal nodes of that depth, and a number for each node."""
-    below, node = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
-    for d in range(depth):
-        _, node, sizes = np.unique(mixed(node) ^ hashes[starts[below] + d], return_inverse=True, return_counts=True)
-        inner = sizes[node] > 1
-        below, node = below[inner], node[inner].astype(np.uint64)
-    return below, node.astype(np.int64)
+def maximal_repeats(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, fresh: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Grows the tree of the suffixes hashes[starts:ends], each `least` words long or
+    longer. Gives the maximal repeats of `least` words or more by length: the length,
+    the suffixes that begin with one, and a number for each's repeat.
+
+    A repeat is an internal node. It is maximal if its suffixes don't all go on with
+    the same word, nor all follow the same one; otherwise a longer repeat covers
+    it. What comes before a `fresh` suffix counts as different from all else."""
+    before = hashes[starts - 1]
+    below, node, depth = np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
+    while len(below):
+        on = starts[below] + depth < ends[below]
+        longer, parent = below[on], node[on]
+        _, child, sizes = np.unique(mixed(parent.astype(np.uint64)) ^ hashes[starts[longer] + depth], return_inverse=True, return_counts=True)
+        if depth >= least:
+            many = np.bincount(node)
+            splits, varied, sample = many > 0, np.zeros(len(many), bool), np.zeros(len(many), np.uint64)
+            splits[parent[sizes[child] == many[parent]]] = False
+            sample[node] = before[below]
+            varied[node[fresh[below] | (before[below] != sample[node])]] = True
+            found = (splits & varied)[node]
+            if found.any():
+                yield depth, below[found], node[found]
+        inner = sizes[child] > 1
+        below, node, depth = longer[inner], child[inner], depth + 1
 
 
 def word_finder(length: int):
     def find(regions: list[bytes], low: np.ndarray) -> list[np.ndarray]:
         hashes, bounds = hashed_words(regions)
-        sizes = np.diff(bounds)
-        windows = sizes - length + 1
-        ends = np.cumsum(windows)
-        starts = np.arange(ends[-1]) + np.repeat(np.cumsum(sizes) - sizes - ends + windows, windows)
-        lows = np.repeat(low, windows)
-        below, node = deep_nodes(hashes, starts, length)
-        least = np.full(node.max(initial=-1) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, node, lows[below])
-        lows[below] = least[node]
-        return np.split(lows, ends[:-1])
+        windows = np.diff(bounds) - length + 1
+        upto = np.cumsum(windows)
+        starts = np.arange(upto[-1]) + np.repeat(bounds[:-1] - upto + windows, windows)
+        held = np.repeat(low, windows)
+        lows = held.copy()
+        for size, suffix, repeat in maximal_repeats(hashes, starts, np.repeat(bounds[1:], windows), np.isin(starts, bounds), length):
+            least = np.full(repeat.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(least, repeat, held[suffix])
+            # Each occurrence has all its windows in the smallest document that holds the repeat.
+            for window in range(size - length + 1):
+                lows[suffix + window] = np.minimum(lows[suffix + window], least[repeat])
+        return np.split(lows, upto[:-1])
 
     return find
 

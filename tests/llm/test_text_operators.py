@@ -9,11 +9,13 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from talentframe.llm import bpe, html_text, near_duplicates, quality, repeated_bytes, repeated_words
 from talentframe.llm.common import Steps
+from talentframe.llm.words import hashed_words
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -93,6 +95,14 @@ def test_intervals_list_all_occurrences():
     assert sorted(repeated_bytes.intervals([0, 5, 8, 2, 6], 4)) == [(5, 0, 2), (6, 3, 4), (8, 1, 2)]
 
 
+def test_maximal_repeats_of_words():
+    # "a b c" comes after different words and goes on differently; "b c" only ever within it.
+    hashes, bounds = hashed_words([b"x a b c d", b"y a b c e", b"a b c"])
+    starts, ends = np.array([0, 1, 2, 3, 5, 6, 7, 8, 10, 11]), np.repeat(bounds[1:], [4, 4, 2])
+    found = repeated_words.maximal_repeats(hashes, starts, ends, np.isin(starts, bounds), 2)
+    assert [(size, starts[suffix].tolist(), len(set(repeat))) for size, suffix, repeat in found] == [(3, [1, 6, 10], 1)]
+
+
 @pytest.mark.parametrize("block", [2048, 3])
 def test_near_duplicates_match_brute_force(spark, docs, odd_texts, block):
     sets = {}
