@@ -8,6 +8,8 @@ import random
 
 import pytest
 
+from talentframe import session
+from talentframe.operators import subsets
 from talentframe.operators.covers import smallest_covers
 from talentframe.operators.subsets import subset_counts, subset_holders
 from talentframe.plans import employers, history, matching, shortage
@@ -121,3 +123,14 @@ def test_lookup_key_reaches_the_scan(spark, data_root):
     assert "EqualTo(comp_id,C000000000)" in plan
     plan = _plan(matching.missing_skills(t, "X000000001", "00000001"))
     assert "EqualTo(per_id,00000001)" in plan and "EqualTo(pos_code,X000000001)" in plan
+
+
+def test_a_tree_of_many_sets_is_not_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(session, "FEW", 0)
+    holdings = spark.createDataFrame([(p, s) for p in range(9) for s in "abcde" if (p + ord(s)) % 3], "p long, s string")
+    needed = spark.createDataFrame([(list(x),) for x in ("a", "ab", "abc", "bd", "cde", "ce")], "T array<string>")
+    _, found = subsets._held(holdings.select("p").distinct(), holdings, needed, "p", "s", leaf=1)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    has = {p: {r.s for r in holdings.collect() if r.p == p} for p in range(9)}
+    want = sum(set(r.T) <= has[p] for r in needed.collect() for p in has)
+    assert found.count() == want
