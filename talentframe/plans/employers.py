@@ -26,6 +26,7 @@ from talentframe.operators.spells import current, spells
 from talentframe.plans.lookups import (
     ANNUAL_PAY_SQL, BUSIEST_COMPANY_SQL, GROUP_ID_SQL, SPELLS_CTE, busiest_company,
 )
+from talentframe.session import deal
 from talentframe.sources.tables import Tables
 
 
@@ -345,8 +346,9 @@ def _people_per_node(t: Tables, links: DataFrame) -> DataFrame:
     shuffled however many nodes a company has, and after that counts only."""
     nodes = links.where(F.col("ind_id").isNotNull()).groupBy("comp_id").agg(F.collect_set("ind_id").alias("nodes"))
     positions = t.job_position.select("pos_code", "comp_id").join(nodes, "comp_id").select("pos_code", "nodes")
-    people = (current(spells(t.works)).select("per_id", "pos_code").join(positions, "pos_code")
-              .where(F.col("per_id").isNotNull()).groupBy("per_id").agg(F.collect_set("nodes").alias("sets")))
+    records = t.works.count()
+    jobs = current(spells(deal(t.works, records, "per_id"))).select("per_id", "pos_code").join(positions, "pos_code")
+    people = (deal(jobs.select("per_id", "nodes"), records, "per_id").groupBy("per_id").agg(F.collect_set("nodes").alias("sets")))
     return (people.select(F.explode(F.array_distinct(F.flatten("sets"))).alias("ind_id"))
             .groupBy("ind_id").agg(F.count(F.lit(1)).alias("employment")))
 
