@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentframe.operators.hierarchy import leaves
-from talentframe.session import materialize
+from talentframe.session import deal, materialize
 from talentframe.sources.tables import Tables
 
 
-def _features(positions: DataFrame, requires: DataFrame) -> DataFrame:
-    """(pos_code, feature): the different words of each title and skills required."""
+def _features(positions: DataFrame, requires: DataFrame, each: int = 10) -> DataFrame:
+    """(pos_code, feature): the different words of each title and skills required.
+    Positions are dealt out so that a task can hold `each` rows for every one of its own."""
     words = F.filter(F.split(F.lower("title"), r"\s+"), lambda w: w != "")
     said = positions.select("pos_code", F.explode(F.transform(words, lambda w: F.concat(F.lit("word "), w))).alias("feature"))
     needed = requires.where(F.col("ks_code").isNotNull()).join(positions.select("pos_code"), "pos_code", "left_semi")
-    return said.unionByName(needed.select("pos_code", F.concat(F.lit("skill "), "ks_code").alias("feature"))).repartition("pos_code").distinct()
+    features = said.unionByName(needed.select("pos_code", F.concat(F.lit("skill "), "ks_code").alias("feature")))
+    return deal(features, positions.count() * each, "pos_code").distinct()
 
 
 def suggest_occupations(coded: DataFrame, uncoded: DataFrame, requires: DataFrame, occupations: DataFrame, doubt: float = 0.1) -> DataFrame:
@@ -38,7 +40,8 @@ def suggest_occupations(coded: DataFrame, uncoded: DataFrame, requires: DataFram
     cost = F.log(F.col("features") + F.lit(doubt * different))
     model = seen.groupBy("feature").agg(F.collect_list(F.struct("job_cate", F.log1p(F.col("n") / doubt).alias("gain"))).alias("gains"))
     model = materialize(model, "occupation-model")
-    found = _features(uncoded, requires).join(model, "feature").select("pos_code", "gains", F.count(F.lit(1)).over(Window.partitionBy("pos_code")).alias("known"))
+    # Every occupation may compete for a position.
+    found = _features(uncoded, requires, max(10, sizes.count())).join(model, "feature").select("pos_code", "gains", F.count(F.lit(1)).over(Window.partitionBy("pos_code")).alias("known"))
     rivals = found.select("pos_code", "known", F.explode("gains").alias("g")).groupBy("pos_code", "known", "g.job_cate").agg(F.sum("g.gain").alias("gain"))
     rivals = rivals.join(sizes, "job_cate").withColumn("score", F.log("positions") + F.col("gain") - F.col("known") * cost)
     best = rivals.groupBy("pos_code").agg(F.max_by("job_cate", F.struct("score", "job_cate")).alias("best"))
