@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from talentframe.functions.pay import group_id
 from talentframe.plans.lookups import GROUP_ID_SQL
+from talentframe.session import deal
 from talentframe.sources.schemas import FOREIGN_KEYS, KEYS, LIMITS, NOT_NULL
 from talentframe.sources.tables import Tables
 
@@ -102,11 +103,10 @@ def conform_group_codes(t: Tables) -> DataFrame:
 
 def distinct_skill_holdings(t: Tables) -> DataFrame:
     """Distinct (per_id, ks_code) pairs whose person and skill both exist."""
-    return (t.has_skill.where(F.col("per_id").isNotNull() & F.col("ks_code").isNotNull())
-            .select("per_id", "ks_code")
-            .join(t.person.select("per_id"), "per_id", "left_semi")
-            .join(t.knowledge_skill.select("ks_code"), "ks_code", "left_semi")
-            .select("per_id", "ks_code").distinct())
+    held = t.has_skill.where(F.col("per_id").isNotNull() & F.col("ks_code").isNotNull()).select("per_id", "ks_code")
+    held = (held.join(t.person.select("per_id").hint("merge"), "per_id", "left_semi")
+            .join(t.knowledge_skill.select("ks_code"), "ks_code", "left_semi").select("per_id", "ks_code"))
+    return deal(held, t.has_skill.count(), "per_id").distinct()
 
 
 # ------------------------------------------------------------------ jobs

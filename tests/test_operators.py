@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -12,8 +13,10 @@ from talentframe import session
 from talentframe.operators import subsets
 from talentframe.operators.covers import smallest_covers
 from talentframe.operators.subsets import subset_counts, subset_holders
-from talentframe.plans import employers, history, matching, shortage
+from talentframe.plans import coding, employers, history, matching, shortage
 from talentframe.plans.shortage import Market, gap_counts
+from talentframe.sources import validate
+from talentframe.sources.tables import Tables
 
 CODES = [f"K{i}" for i in range(8)]
 
@@ -134,3 +137,17 @@ def test_a_tree_of_many_sets_is_not_sent_to_every_task(spark, monkeypatch):
     has = {p: {r.s for r in holdings.collect() if r.p == p} for p in range(9)}
     want = sum(set(r.T) <= has[p] for r in needed.collect() for p in has)
     assert found.count() == want
+
+
+@pytest.mark.parametrize("rows", [
+    lambda t: validate.distinct_skill_holdings(t),
+    lambda t: shortage.valid_holdings(t, t.person),
+    lambda t: employers.industry_job_distribution_current(t),
+    lambda t: coding.occupation_coding(t),
+], ids=["distinct_skill_holdings", "valid_holdings", "industry_job_distribution_current", "occupation_coding"])
+def test_more_rows_make_more_tasks_not_larger_ones(spark, data_root, monkeypatch, rows):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    t = Tables.read(spark, f"{data_root}/sf0.001")
+    plan = rows(t)._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\((?:per_id|pos_code)#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert dealt and min(dealt) >= min(t.has_skill.count(), t.works.count()) / 50
