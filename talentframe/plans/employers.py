@@ -26,7 +26,7 @@ from talentframe.operators.spells import current, spells
 from talentframe.plans.lookups import (
     ANNUAL_PAY_SQL, BUSIEST_COMPANY_SQL, GROUP_ID_SQL, SPELLS_CTE, busiest_company,
 )
-from talentframe.session import deal
+from talentframe.session import deal, join_hint
 from talentframe.sources.tables import Tables
 
 
@@ -347,6 +347,7 @@ def _people_per_node(t: Tables, links: DataFrame) -> DataFrame:
     nodes = links.where(F.col("ind_id").isNotNull()).groupBy("comp_id").agg(F.collect_set("ind_id").alias("nodes"))
     positions = t.job_position.select("pos_code", "comp_id").join(nodes, "comp_id").select("pos_code", "nodes")
     records = t.works.count()
+    positions = deal(positions, records, "pos_code").hint(join_hint(t.job_position.count()))
     jobs = current(spells(deal(t.works, records, "per_id"))).select("per_id", "pos_code").join(positions, "pos_code")
     people = (deal(jobs.select("per_id", "nodes"), records, "per_id").groupBy("per_id").agg(F.collect_set("nodes").alias("sets")))
     return (people.select(F.explode(F.array_distinct(F.flatten("sets"))).alias("ind_id"))

@@ -7,10 +7,17 @@ import re
 import pytest
 
 from talentframe import session
-from talentframe.plans import shortage
+from talentframe.plans import employers, shortage
 from talentframe.sources.tables import Tables
 
 
+@pytest.mark.parametrize("query", [employers.largest_industry_current])
+def test_many_positions_are_not_sent_to_every_task(spark, data_root, monkeypatch, query):
+    monkeypatch.setattr(session, "FEW", 0)
+    plan = query(Tables.read(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[pos_code", plan)
+
+
 @pytest.mark.parametrize("rows,key", [
     (lambda t: shortage.valid_holdings(t, t.person), "per_id"),
     (lambda t: shortage.with_required_sets(t, session.deal(t.job_position.select("pos_code"), t.requires.count(), "pos_code")), "pos_code"),
