@@ -11,7 +11,7 @@ from talentframe.plans import employers, shortage
 from talentframe.sources.tables import Tables
 
 
-@pytest.mark.parametrize("query", [employers.largest_industry_current])
+@pytest.mark.parametrize("query", [employers.largest_industry_current, employers.largest_industry_group_current])
 def test_many_positions_are_not_sent_to_every_task(spark, data_root, monkeypatch, query):
     monkeypatch.setattr(session, "FEW", 0)
     plan = query(Tables.read(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
