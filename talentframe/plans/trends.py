@@ -3,13 +3,14 @@ revise the headcount, and which employers people move to."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentframe.functions.pay import annual_pay
 from talentframe.operators.spells import current, spells
 from talentframe.plans.lookups import ANNUAL_PAY_SQL, SPELLS_CTE
-from talentframe.session import materialize
+from talentframe.session import deal, materialize
 from talentframe.sources.tables import Tables
 
 #: Later than any quarter: the end of what lasts.
@@ -89,7 +90,10 @@ def employer_rank(t: Tables, follow: float = 0.85, error: float = 1e-12) -> Data
     What is spread evenly is the same for every company. So scores are in proportion
     to y = 1 + follow * (what y passes on), which needs no total while it is
     iterated. Every few steps y is stored and scaled to the sum it must have,
-    until no more than `error` of it changes in a step."""
+    until no more than `error` of it changes in a step.
+
+    The moves stay where they are, dealt out by the company left; only numbers
+    of companies and parts of y travel from step to step."""
     jobs = t.job_position.where(F.col("comp_id").isNotNull()).select("pos_code", F.col("comp_id").alias("left"))
     held = spells(t.works.repartition("per_id")).where(F.col("start_date").isNotNull()).join(jobs, "pos_code")
     joined = F.lead("left").over(Window.partitionBy("per_id").orderBy("start_date", "pos_code"))
@@ -97,23 +101,26 @@ def employer_rank(t: Tables, follow: float = 0.85, error: float = 1e-12) -> Data
     moves = materialize(moves, "employer-moves")
     ends = F.explode(F.array(*[F.struct(F.col(c).alias("comp_id"), F.lit(c).alias("end")) for c in ("left", "joined")]))
     companies = materialize(moves.select("moves", ends.alias("e")).groupBy("e.comp_id").agg(
-        *[F.sum(F.when(F.col("e.end") == end, F.col("moves")).otherwise(0)).alias(name) for name, end in (("moves_in", "joined"), ("moves_out", "left"))]), "moved-companies")
-    shares = materialize(moves.join(companies, F.col("left") == F.col("comp_id")).select(
-        F.col("left").alias("comp_id"), "joined", (follow * F.col("moves") / F.col("moves_out")).alias("share")), "move-shares")
-    one = companies.select("comp_id", (F.col("moves_out") > 0).alias("passes"), F.lit(1.0).alias("y"))
+        *[F.sum(F.when(F.col("e.end") == end, F.col("moves")).otherwise(0)).alias(name) for name, end in (("moves_in", "joined"), ("moves_out", "left"))]).withColumn("no", F.monotonically_increasing_id()), "moved-companies")
+    shares = (moves.join(companies.select(F.col("comp_id").alias("left"), "no", "moves_out"), "left")
+              .join(companies.select(F.col("comp_id").alias("joined"), F.col("no").alias("to")), "joined")
+              .select("no", "to", (follow * F.col("moves") / F.col("moves_out")).alias("share")))
+    shares = deal(shares, moves.count(), "no").persist(StorageLevel.MEMORY_AND_DISK)
+    one = companies.select("no", (F.col("moves_out") > 0).alias("passes"), F.lit(1.0).alias("y"))
 
     y, scale, change = one, 1.0, 1.0
     while change > error:
         for _ in range(4):
-            before, y = y, y.join(shares, "comp_id").select(F.col("joined").alias("comp_id"), F.lit(None).cast("boolean").alias("passes"), (scale * F.col("y") * F.col("share")).alias("y"))
-            y, scale = y.unionByName(one).groupBy("comp_id").agg(F.max("passes").alias("passes"), F.sum("y").alias("y")), 1.0
-        y = materialize(y.join(before.select("comp_id", F.col("y").alias("was")), "comp_id"), "employer-scores")
+            before, y = y, y.join(shares, "no").select(F.col("to").alias("no"), F.lit(None).cast("boolean").alias("passes"), (scale * F.col("y") * F.col("share")).alias("y"))
+            y, scale = y.unionByName(one).groupBy("no").agg(F.max("passes").alias("passes"), F.sum("y").alias("y")), 1.0
+        y = materialize(y.join(before.select("no", F.col("y").alias("was")), "no"), "employer-scores")
         n, total, passed, moved = y.agg(F.count(F.lit(1)), F.sum("y"), F.sum(F.when(F.col("passes"), F.col("y"))), F.sum(F.abs(F.col("y") - F.col("was")))).first()
         if not n:
             break
         scale, change, y = n / (total - follow * passed), moved / total, y.drop("was")
+    shares.unpersist()
     total = y.select(F.sum("y")).scalar()
-    return companies.join(y, "comp_id").select("comp_id", "moves_in", "moves_out", (F.col("y") / total).alias("score"))
+    return companies.join(y, "no").select("comp_id", "moves_in", "moves_out", (F.col("y") / total).alias("score"))
 
 
 GENDER_PAY_GAP_SQL = f"""WITH {SPELLS_CTE},

@@ -51,3 +51,11 @@ def test_empty_tables(spark):
     t = Tables(spark, {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
     for query in (T.gender_pay_gap, T.headcount_revisions, T.employer_rank):
         assert query(t).collect() == []
+
+
+def test_moves_stay_in_place_between_steps(spark, data_root, monkeypatch):
+    plans, store = {}, T.materialize
+    monkeypatch.setattr(T, "materialize", lambda df, name: plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString()) and store(df, name))
+    scores = T.employer_rank_job(spark, f"{data_root}/sf0.001").collect()
+    assert abs(sum(r.score for r in scores) - 1) < 1e-9
+    assert "InMemoryTableScan" in plans["employer-scores"]
