@@ -20,6 +20,9 @@ FEW = 50_000
 #: Rows that one task gets where it has to remember each of them.
 TASK_ROWS = 200_000
 
+#: The same where more tasks would cost more memory than they save.
+MOST_TASK_ROWS = 16 * TASK_ROWS
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -66,7 +69,16 @@ def join_hint(rows: int) -> str:
 def deal(df: DataFrame, rows: int, *cols: str) -> DataFrame:
     """Hash-partition `df` by `cols` ahead of a step that remembers every row, such as
     `distinct`. `rows`, about how many it will have to remember, sets the number of
-    tasks, so that more data makes more tasks, not larger ones."""
-    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, so that more data makes more tasks, not larger ones.
+
+    Up to a number of tasks, 200 unless configured, the tasks before hand their rows out
+    as they read them. For more, Spark keeps all rows of such a task in memory and
+    sorts them, and files that compress well hold very many. So that number is only
+    exceeded where tasks would get too large."""
+    spark = df.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     # With the usual number, Spark may leave this shuffle out after a join and then merge tasks.
-    return df.repartition(max(usual + 1, math.ceil(rows / TASK_ROWS)), *cols)
+    unsorted -= unsorted == usual
+    tasks = min(max(usual + 1, math.ceil(rows / TASK_ROWS)), unsorted)
+    return df.repartition(max(1, tasks, math.ceil(rows / MOST_TASK_ROWS)), *cols)

@@ -28,3 +28,14 @@ def test_joined_rows_are_dealt_by_their_number(spark, data_root, monkeypatch, ro
     plan = rows(t)._jdf.queryExecution().executedPlan().toString()
     dealt = [int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+, (\d+)\)", plan)]
     assert dealt and min(dealt) >= min(t.has_skill.count(), t.requires.count()) / 50
+
+
+@pytest.mark.parametrize("usual,rows,tasks", [(8, 10, 9), (8, 5_000_000, 25), (200, 10, 199), (200, 300_000_000, 199), (8, 300_000_000, 200), (8, 3_200_000_000, 1000)])
+def test_rows_are_handed_out_unsorted_while_tasks_stay_small(spark, monkeypatch, usual, rows, tasks):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    try:
+        plan = session.deal(spark.range(3), rows, "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(rf"hashpartitioning\(id#\d+L, {tasks}\)", plan)
