@@ -7,7 +7,7 @@ import re
 import pytest
 
 from talentframe import session
-from talentframe.plans import employers, shortage
+from talentframe.plans import employers, payoff, shortage
 from talentframe.sources import load
 from talentframe.sources.tables import Tables
 
@@ -48,3 +48,10 @@ def test_checking_a_table_stores_its_faults_only(spark, data_root, monkeypatch):
     for name in ("person", "has_skill"):
         load.validate_table(t, name)
     assert stored and sum(stored) < t.person.count() / 2
+
+
+def test_courses_are_not_stored_with_each_set_that_they_help(spark, data_root, monkeypatch):
+    stored, keep = [], payoff.materialize
+    monkeypatch.setattr(payoff, "materialize", lambda df, name: stored.append(set(df.columns)) or keep(df, name))
+    payoff.course_payoff(Tables.read(spark, f"{data_root}/sf0.001"))
+    assert stored and not any({"R", "c_code"} <= columns for columns in stored)
