@@ -55,3 +55,15 @@ def test_courses_are_not_stored_with_each_set_that_they_help(spark, data_root, m
     monkeypatch.setattr(payoff, "materialize", lambda df, name: stored.append(set(df.columns)) or keep(df, name))
     payoff.course_payoff(Tables.read(spark, f"{data_root}/sf0.001"))
     assert stored and not any({"R", "c_code"} <= columns for columns in stored)
+
+
+@pytest.mark.parametrize("usual", [8, 211])
+def test_holdings_and_people_are_dealt_into_the_same_few_tasks(spark, data_root, usual):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    try:
+        t = Tables.read(spark, f"{data_root}/sf0.001")
+        plan = shortage.valid_holdings(t, t.person)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.findall(r"hashpartitioning\(per_id#\d+, (\d+)\)", plan) == [str(min(usual + 1, 200))] * 2
