@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentframe.session import materialize
+from talentframe.session import TASK_ROWS, deal, materialize
 from talentframe.sources.schemas import ALL_KEYS, LIMITS, NOT_NULL, REFERENCES, SCHEMAS
 from talentframe.sources.tables import Tables
 from talentframe.sources.validate import too_long
@@ -46,6 +46,9 @@ def check_rows(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
     columns, key = SCHEMAS[name].names, ALL_KEYS.get(name)
     rows, taken, shared = rows.select(*columns), F.lit(False), F.lit(False)
     if key:
+        # Dealt out by key once: equal rows, those that share a key and the stored key all meet there.
+        many = rows.count()
+        rows = deal(rows, many, *key) if many > TASK_ROWS else rows.repartition(*key)
         rows = rows.distinct().withColumn("_same", F.count(F.lit(1)).over(Window.partitionBy(*key)))
         rows = rows.join(stored.select(*key).distinct().withColumn("_stored", F.lit(True)), list(key), "left")
         taken, shared = F.col("_stored").isNotNull(), _all_set(key) & (F.col("_same") > 1)

@@ -8,7 +8,7 @@ import pytest
 
 from talentframe import session
 from talentframe.plans import employers, payoff, shortage
-from talentframe.sources import load
+from talentframe.sources import append, load
 from talentframe.sources.tables import Tables
 
 
@@ -67,3 +67,9 @@ def test_holdings_and_people_are_dealt_into_the_same_few_tasks(spark, data_root,
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert re.findall(r"hashpartitioning\(per_id#\d+, (\d+)\)", plan) == [str(min(usual + 1, 200))] * 2
+
+
+def test_rows_of_a_batch_are_shuffled_once(spark, data_root):
+    people = Tables.read(spark, f"{data_root}/sf0.001").person
+    plan = append.check_rows(people, people, "person")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(per_id", plan)) == 2 and not re.search(r"hashpartitioning\([^)]*email", plan)
